@@ -33,10 +33,10 @@ def unit_key(unit: Column) -> Column:
 
 def whole_number_int(text: Column) -> Column:
     """Text such as ``8`` as INT; NULL unless it is a whole number."""
-    return F.when(text.rlike(r"^[0-9]+$"), F.try_cast(text, "int"))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
 
 
 def gib_amount(text: Column) -> Column:
     """The number before `` GiB`` (``1,952 GiB`` -> 1952.0); NULL otherwise."""
     number = F.regexp_extract(text, r"^([0-9][0-9,]*(\.[0-9]+)?) GiB$", 1)
-    return F.when(number != F.lit(""), F.try_cast(F.regexp_replace(number, ",", ""), "double"))
+    return F.when(number != F.lit(""), F.regexp_replace(number, ",", "").try_cast("double"))

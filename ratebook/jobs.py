@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import catalogs
+from ratebook.plans import catalogs, flat, history, profiles
 from ratebook.sources.tables import Tables
 
 
@@ -67,3 +67,133 @@ def azure_storage_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def azure_storage_catalog_zipped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Azure meters zipped with offer terms, undeduplicated, numbered in no order."""
     return catalogs.azure_storage_catalog_zipped(_t(spark, tables_dir).rate_cards())
+
+
+# --- Flat tables ----------------------------------------------------------------
+
+
+def offer_products_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product of every offer document."""
+    return flat.offer_products_flat(_t(spark, tables_dir).offer_docs())
+
+
+def offer_rates_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price entry of every offer document as a typed row."""
+    return flat.offer_rates_flat(_t(spark, tables_dir).offer_docs())
+
+
+def rates_products_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows attached to their products."""
+    return flat.rates_with_products(_t(spark, tables_dir).offer_docs())
+
+
+def meter_rate_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tier of every Azure meter's rate map."""
+    return flat.meter_rate_tiers(_t(spark, tables_dir).rate_cards())
+
+
+def intake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intake sheet's eleven text columns."""
+    return flat.intake_load(_t(spark, tables_dir).intake_sheet())
+
+
+# --- Versions and history ---------------------------------------------------------
+
+
+def price_changes_between_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices that changed from one published version of an offer to the next."""
+    return history.price_changes_between_versions(_t(spark, tables_dir).offer_docs())
+
+
+def rate_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive versions over which a rate kept its price."""
+    return history.rate_history_scd2(_t(spark, tables_dir).offer_docs())
+
+
+def rate_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-price table after merging every version into a stored table."""
+    from ratebook.plans import store
+
+    t = _t(spark, tables_dir)
+    return store.rebuild_current_prices(spark, t.offer_docs())
+
+
+def sku_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last version, gaps and retirement of each product SKU."""
+    return history.sku_lifecycle(_t(spark, tables_dir).offer_docs())
+
+
+def version_sku_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs added, removed and kept, and prices changed, per version."""
+    return history.version_sku_churn(_t(spark, tables_dir).offer_docs())
+
+
+def family_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price movement per family between an offer's first and latest versions."""
+    return history.family_price_trend(_t(spark, tables_dir).offer_docs())
+
+
+def price_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rate as it stood on 2026-07-01 00:00 UTC."""
+    return history.price_as_of(_t(spark, tables_dir).offer_docs())
+
+
+def attribute_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute names added or removed between consecutive versions."""
+    return history.attribute_schema_drift(_t(spark, tables_dir).offer_docs())
+
+
+def current_version_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows of the version the offer index marks current."""
+    t = _t(spark, tables_dir)
+    return history.current_version_rates(t.offer_docs(), t.offer_index())
+
+
+# --- Profiles and checks --------------------------------------------------------------
+
+
+def offer_document_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shards, repeats, products, priced SKUs and price rows per offer document."""
+    return profiles.offer_document_profile(_t(spark, tables_dir).offer_docs())
+
+
+def orphan_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs with a product but no price, or prices but no product."""
+    return profiles.orphan_skus(_t(spark, tables_dir).offer_docs())
+
+
+def unit_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pricing unit per offer and family, with spelling variants."""
+    docs = _t(spark, tables_dir).offer_docs()
+    return profiles.unit_inventory(flat.rates_with_products(docs))
+
+
+def attribute_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute names per offer and family, with coverage and value counts."""
+    return profiles.attribute_key_inventory(_t(spark, tables_dir).offer_docs())
+
+
+def family_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product families whose names differ only in white space."""
+    return profiles.family_spelling_variants(_t(spark, tables_dir).offer_docs())
+
+
+def future_dated_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms effective after the publication of their document."""
+    return profiles.future_dated_terms(_t(spark, tables_dir).offer_docs())
+
+
+def currency_pair_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-currency prices against US dollar prices."""
+    return profiles.currency_pair_ratios(_t(spark, tables_dir).offer_docs())
+
+
+def index_document_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offer index against the documents held."""
+    t = _t(spark, tables_dir)
+    return profiles.index_document_coverage(t.offer_docs(), t.offer_index())
+
+
+def offer_index_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full addresses of the current EC2, RDS and S3 offer versions."""
+    return profiles.offer_index_resolve(_t(spark, tables_dir).offer_index())

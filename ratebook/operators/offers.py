@@ -141,14 +141,19 @@ def rates_flat(
     docs: DataFrame,
     offer_codes: Iterable[str] | None = None,
     term_types: Iterable[str] | None = None,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One typed price row per distinct (offer, version, term type, term key,
     rate code, currency). Orphan terms (without a product) are kept.
 
     Prices and ranges are cast under ANSI mode, so a non-numeric value fails
-    the job.
+    the job. ``cluster_by`` (a subset of the key) hash-partitions the rows
+    before de-duplication, so a later window or aggregate on those columns
+    needs no second shuffle.
     """
     rates = rates_explode(term_rows(docs, offer_codes, term_types))
+    if cluster_by:
+        rates = rates.repartition(*cluster_by)
     return rates.dropDuplicates(list(RATE_KEY))
 
 
