@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.plans import catalogs, flat, history, profiles
+from ratebook.plans import (
+    catalogs,
+    compare,
+    exports,
+    flat,
+    history,
+    instances,
+    intake,
+    meters,
+    profiles,
+)
+from ratebook.session import scratch_folder
 from ratebook.sources.tables import Tables
 
 
@@ -197,3 +208,206 @@ def index_document_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offer_index_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full addresses of the current EC2, RDS and S3 offer versions."""
     return profiles.offer_index_resolve(_t(spark, tables_dir).offer_index())
+
+
+# --- Instance prices ------------------------------------------------------------------
+
+
+def price_per_vcpu_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current on-demand instance prices per vCPU-hour and GiB-hour."""
+    return instances.price_per_vcpu_memory(_t(spark, tables_dir).offer_docs())
+
+
+def cheapest_location_per_instance_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest location and price spread of each Linux instance type."""
+    return instances.cheapest_location_per_instance_type(_t(spark, tables_dir).offer_docs())
+
+
+def location_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geometric price index of each location against the cheapest."""
+    return instances.location_price_index(_t(spark, tables_dir).offer_docs())
+
+
+def top_instance_types_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most expensive Linux instance types per location."""
+    return instances.top_instance_types_per_location(_t(spark, tables_dir).offer_docs())
+
+
+def reserved_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective cost, savings and break-even of reserved terms."""
+    return instances.reserved_savings(_t(spark, tables_dir).offer_docs())
+
+
+def reservation_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest reserved option per location for the sheet's instance types."""
+    t = _t(spark, tables_dir)
+    return instances.reservation_recommendation(t.offer_docs(), t.intake_sheet())
+
+
+def rds_engine_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database engine prices relative to the cheapest engine."""
+    return instances.rds_engine_premium(_t(spark, tables_dir).offer_docs())
+
+
+def tiered_usage_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of 100,000 GB under each graduated storage or transfer term."""
+    return instances.tiered_usage_cost(_t(spark, tables_dir).offer_docs())
+
+
+def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current on-demand prices per offer and family in powers of ten."""
+    return instances.price_histogram(_t(spark, tables_dir).offer_docs())
+
+
+def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price percentiles per offer and family."""
+    return instances.price_quantiles_approx(_t(spark, tables_dir).offer_docs())
+
+
+def distinct_skus_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct SKUs per offer and location."""
+    return instances.distinct_skus_approx(_t(spark, tables_dir).offer_docs())
+
+
+def price_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-size price model per operating system."""
+    return instances.price_model_fit(_t(spark, tables_dir).offer_docs())
+
+
+def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instance prices far from the size model's prediction."""
+    return instances.price_anomalies(_t(spark, tables_dir).offer_docs())
+
+
+# --- Azure meters -------------------------------------------------------------------------
+
+
+def azure_vm_cheapest_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest region of each Azure VM meter name."""
+    return meters.azure_vm_cheapest_region(_t(spark, tables_dir).rate_cards())
+
+
+def azure_vm_variant_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spot and Low Priority discounts against regular VM meters."""
+    return meters.azure_vm_variant_discount(_t(spark, tables_dir).rate_cards())
+
+
+def meter_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters repeated within a currency, and whether copies agree."""
+    return meters.meter_duplicates(_t(spark, tables_dir).rate_cards())
+
+
+def meter_catalog_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter counts per currency, category and status."""
+    return meters.meter_catalog_profile(_t(spark, tables_dir).rate_cards())
+
+
+# --- Intake sheet and comparisons ---------------------------------------------------------
+
+
+def intake_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned intake name pairs with raw row counts."""
+    return intake.intake_clean(_t(spark, tables_dir).intake_sheet())
+
+
+def intake_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-by-column checks of the intake sheet."""
+    return intake.intake_profile(_t(spark, tables_dir).intake_sheet())
+
+
+def intake_unpriced_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake names no price list prices."""
+    t = _t(spark, tables_dir)
+    return intake.intake_unpriced_skus(t.intake_sheet(), t.offer_docs(), t.rate_cards())
+
+
+def intake_demand_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake demand per AWS type with its cheapest current price."""
+    t = _t(spark, tables_dir)
+    return intake.intake_demand_by_type(t.intake_sheet(), t.offer_docs())
+
+
+def migration_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cost of the sheet per migration strategy and vendor."""
+    t = _t(spark, tables_dir)
+    return intake.migration_cost_estimate(t.intake_sheet(), t.offer_docs(), t.rate_cards())
+
+
+def intake_sku_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine names linked through intake rows, as connected components."""
+    return intake.intake_sku_components(_t(spark, tables_dir).intake_sheet())
+
+
+def compare_by_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest yearly price per vendor for each intake name pair."""
+    t = _t(spark, tables_dir)
+    return compare.compare_by_intake(t.intake_sheet(), t.offer_docs(), t.rate_cards())
+
+
+def compare_by_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original ordinal-paired comparison for type a1.2xlarge."""
+    t = _t(spark, tables_dir)
+    return compare.compare_by_ordinal(
+        catalogs.aws_compute_catalog(t.offer_docs()),
+        catalogs.azure_compute_catalog(t.rate_cards()),
+        t.intake_sheet(),
+    )
+
+
+def azure_aws_sku_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed AWS equivalents of Azure VM sizes."""
+    t = _t(spark, tables_dir)
+    return compare.azure_aws_sku_matching(t.offer_docs(), t.rate_cards())
+
+
+# --- Publishing ----------------------------------------------------------------------------
+
+# An in-process database for local runs; a cluster passes its own JDBC URL.
+LOCAL_JDBC_URL = "jdbc:derby:memory:ratebook;create=true"
+LOCAL_JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six catalogs in one schema, written as Parquet partitioned by vendor
+    and service into a fresh folder under the checkpoint folder."""
+    t = _t(spark, tables_dir)
+    out = exports.unified_catalog(t.offer_docs(), t.rate_cards())
+    return exports.write_unified_catalog(out, scratch_folder(spark, "unified-catalog"))
+
+
+def catalog_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The database catalog through a CSV round trip."""
+    catalog = catalogs.aws_database_catalog(_t(spark, tables_dir).offer_docs())
+    back = exports.catalog_csv_export(catalog, scratch_folder(spark, "database-catalog-csv"))
+    return back.select(*exports.CSV_EXPORT_COLUMNS)
+
+
+def catalog_jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The block-storage catalog through a JDBC table, read back in 8 slices."""
+    catalog = catalogs.aws_block_storage_catalog(_t(spark, tables_dir).offer_docs())
+    back = exports.catalog_jdbc_roundtrip(
+        catalog, LOCAL_JDBC_URL, "block_storage_catalog", 8, LOCAL_JDBC_PROPERTIES
+    )
+    return back.select(*exports.JDBC_ROUNDTRIP_COLUMNS)
+
+
+def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows of the compute catalog by price_id."""
+    catalog = catalogs.aws_compute_catalog(_t(spark, tables_dir).offer_docs())
+    return exports.catalog_preview(catalog).select(*exports.PREVIEW_COLUMNS)
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all six catalogs into CSV folders and database tables."""
+    t = _t(spark, tables_dir)
+    config = exports.RefreshConfig(
+        offer_docs=t.path("offer_docs"),
+        rate_cards=t.path("rate_cards"),
+        csv_root=scratch_folder(spark, "catalogs-csv"),
+        jdbc_url=LOCAL_JDBC_URL,
+        jdbc_properties=LOCAL_JDBC_PROPERTIES,
+        created_by="ratebook",
+        updated_by="ratebook",
+        created_on="2026-01-01T00:00:00",
+    )
+    return exports.catalog_refresh(spark, config)

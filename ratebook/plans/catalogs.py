@@ -154,13 +154,17 @@ OBJECT_STORAGE = AwsCatalogSpec(
 
 
 def aws_catalog_rows(
-    docs: DataFrame, spec: AwsCatalogSpec, family_filter: Column | None = None
+    docs: DataFrame,
+    spec: AwsCatalogSpec,
+    family_filter: Column | None = None,
+    extra_attributes: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Rates of one offer joined to their products, before numbering.
 
     Both sides are restricted to the offer at the scan, products are filtered
     by family and cut to the needed attributes before any shuffle, and each
     side is de-duplicated on its natural key before the join.
+    ``extra_attributes`` lifts more product attributes for analyses.
     """
     if family_filter is None and spec.family_filter is not None:
         family_filter = spec.family_filter()
@@ -168,12 +172,52 @@ def aws_catalog_rows(
     products = products_flat(
         docs,
         offer_codes=[spec.offer_code],
-        attributes=spec.attributes,
+        attributes=(*spec.attributes, *extra_attributes),
         family_filter=family_filter,
     ).drop("product_key")
     return rates_products_join(rates, products)
 
 
+def compute_catalog_rows(
+    docs: DataFrame,
+    periods: int = HOURS_PER_YEAR,
+    exact_family: bool = False,
+    extra_attributes: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """The compute catalog's rows (with yearly price) without ids, for analyses
+    that do not need ``price_id`` and so skip the numbering."""
+    rows = aws_catalog_rows(
+        docs, COMPUTE, compute_family_filter(exact_family), extra_attributes=extra_attributes
+    )
+    return rows.withColumn("yearly_price", yearly_price(F.col("price_per_unit"), periods))
+
+
+def database_catalog_rows(docs: DataFrame) -> DataFrame:
+    """The database catalog's rows without ids."""
+    return aws_catalog_rows(docs, DATABASE)
+
+
+def azure_compute_rows(cards: DataFrame, category: str | None = "Virtual Machines") -> DataFrame:
+    """The Azure compute catalog's rows without ids."""
+    meters = meters_flat(cards, category)
+    yearly = yearly_price(F.col("price_per_unit"))
+    one_year = one_year_reservation(yearly)
+    return meters.withColumns(
+        {
+            "yearly_price": yearly,
+            "one_year_reservation": one_year,
+            "three_year_reservation": three_year_reservation(one_year),
+        }
+    )
+
+
+def at_latest_version(rows: DataFrame, column: str = "version") -> DataFrame:
+    """Rows at the greatest ``column`` value present. The one-row maximum is
+    broadcast (its size is fixed) and applied as a semi-join."""
+    latest = rows.agg(F.max(column).alias("__latest"))
+    return rows.join(F.broadcast(latest), F.col(column) == F.col("__latest"), "left_semi")
+
+
 def _finish(
     rows: DataFrame, order_by: Sequence[str], columns: Sequence[str], audit: Audit | None
 ) -> DataFrame:
@@ -194,8 +238,7 @@ def aws_compute_catalog(
     which dropped bare-metal products spelled with a space and multiplied by
     365. The unit stays beside the result because nothing checks it.
     """
-    rows = aws_catalog_rows(docs, COMPUTE, compute_family_filter(exact_family))
-    rows = rows.withColumn("yearly_price", yearly_price(F.col("price_per_unit"), periods))
+    rows = compute_catalog_rows(docs, periods, exact_family)
     return _finish(rows, COMPUTE.order_by, COMPUTE.columns, audit)
 
 
@@ -241,16 +284,7 @@ def azure_compute_catalog(
     ``1.5``, both in double. ``category=None`` reproduces the original job,
     whose category filter was lost, so every meter is annualised.
     """
-    meters = meters_flat(cards, category)
-    yearly = yearly_price(F.col("price_per_unit"))
-    one_year = one_year_reservation(yearly)
-    rows = meters.withColumns(
-        {
-            "yearly_price": yearly,
-            "one_year_reservation": one_year,
-            "three_year_reservation": three_year_reservation(one_year),
-        }
-    )
+    rows = azure_compute_rows(cards, category)
     return _finish(rows, AZURE_ORDER_BY, AZURE_COMPUTE_COLUMNS, audit)
 
 

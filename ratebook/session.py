@@ -45,8 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints, as the cluster names it.
 
     Reads the context's checkpoint folder, else the ``spark.checkpoint.dir``
-    setting. Raises if neither is set: a machine-local fallback would not
-    survive the loss of an executor.
+    setting. On a cluster it raises if neither is set: a machine-local
+    fallback would not survive the loss of an executor. A session in local
+    mode runs every task on one machine, so there a fresh temporary folder is
+    taken instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +60,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             configured = None
+    if not configured and sc.master.startswith("local"):
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="ratebook-checkpoints-")
     if not configured:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
@@ -72,3 +78,10 @@ def materialize(df: DataFrame) -> DataFrame:
     is cut (a lost executor recomputes nothing upstream)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
