@@ -411,3 +411,50 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         created_on="2026-01-01T00:00:00",
     )
     return exports.catalog_refresh(spark, config)
+
+
+# --- Streaming -------------------------------------------------------------------------------
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def streaming_offer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the offer shards into a stored current-price table and return it."""
+    from ratebook.streaming import ingest
+
+    root = scratch_folder(spark, "offer-ingest")
+    shards = ingest.offer_stream(spark, _stream_source(tables_dir, "offer_docs"))
+    query = ingest.start_offer_ingest(
+        shards, f"{root}/table", f"{root}/checkpoint", available_now=True
+    )
+    ingest.run_to_end(query)
+    from ratebook.plans.store import CurrentPriceStore
+
+    return CurrentPriceStore(spark, f"{root}/table").table()
+
+
+def streaming_meter_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the rate-card shards into a stored meter table and return it."""
+    from ratebook.streaming import ingest
+
+    root = scratch_folder(spark, "meter-ingest")
+    cards = ingest.ratecard_stream(spark, _stream_source(tables_dir, "rate_cards"))
+    query = ingest.start_meter_ingest(cards, f"{root}/table", f"{root}/checkpoint", available_now=True)
+    ingest.run_to_end(query)
+    return ingest.MeterStore(spark, f"{root}/table").table()
+
+
+def streaming_price_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the offer shards through the price-change alerts (threshold 10%),
+    drain the stream, and return every alert emitted."""
+    from ratebook.streaming import alerts, ingest
+
+    root = scratch_folder(spark, "price-alerts")
+    shards = ingest.offer_stream(spark, _stream_source(tables_dir, "offer_docs"))
+    query = alerts.start_price_alerts(
+        shards, f"{root}/state", f"{root}/checkpoint", available_now=True
+    )
+    ingest.run_to_end(query)
+    return alerts.flush_alerts(spark, f"{root}/state")
