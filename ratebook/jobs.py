@@ -458,3 +458,20 @@ def streaming_price_change_alerts(spark: SparkSession, tables_dir: str) -> DataF
     )
     ingest.run_to_end(query)
     return alerts.flush_alerts(spark, f"{root}/state")
+
+
+# --- Learned groupings ---------------------------------------------------------------------
+
+
+def instance_type_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size classes of current instance types by vCPU, memory and price."""
+    from ratebook.plans import learning
+
+    return learning.instance_type_clusters(_t(spark, tables_dir).offer_docs())
+
+
+def meter_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category and sub-category of meters that lack them."""
+    from ratebook.plans import learning
+
+    return learning.meter_category_classifier(_t(spark, tables_dir).rate_cards())
