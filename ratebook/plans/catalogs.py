@@ -211,11 +211,48 @@ def azure_compute_rows(cards: DataFrame, category: str | None = "Virtual Machine
     )
 
 
-def at_latest_version(rows: DataFrame, column: str = "version") -> DataFrame:
-    """Rows at the greatest ``column`` value present. The one-row maximum is
-    broadcast (its size is fixed) and applied as a semi-join."""
-    latest = rows.agg(F.max(column).alias("__latest"))
-    return rows.join(F.broadcast(latest), F.col(column) == F.col("__latest"), "left_semi")
+def latest_catalog_version(
+    docs: DataFrame, spec: AwsCatalogSpec, family_filter: Column | None = None
+) -> str | None:
+    """The greatest version at which the catalog has rows, found from keys only:
+    (version, sku) of qualifying products semi-joined with (version, sku) of
+    priced terms. Only that one value comes back to the driver."""
+    from ratebook.operators.offers import products_explode, rates_explode, term_rows
+
+    if family_filter is None and spec.family_filter is not None:
+        family_filter = spec.family_filter()
+    products = products_explode(docs.where(F.col("offerCode") == spec.offer_code))
+    if family_filter is not None:
+        products = products.where(family_filter)
+    product_keys = products.select("version", "sku").where(F.col("sku").isNotNull()).distinct()
+    term_keys = (
+        rates_explode(term_rows(docs, [spec.offer_code], spec.term_types))
+        .select("version", "sku")
+        .distinct()
+    )
+    joined = term_keys.join(product_keys, ["version", "sku"], "left_semi")
+    return joined.agg(F.max("version")).collect()[0][0]
+
+
+def at_version(docs: DataFrame, version: str | None) -> DataFrame:
+    """Documents of one version; the filter reaches the scan."""
+    if version is None:
+        return docs.limit(0)
+    return docs.where(F.col("version") == F.lit(version))
+
+
+def latest_compute_rows(
+    docs: DataFrame, extra_attributes: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """Compute-catalog rows at the catalog's greatest version."""
+    latest = latest_catalog_version(docs, COMPUTE)
+    return compute_catalog_rows(at_version(docs, latest), extra_attributes=extra_attributes)
+
+
+def latest_database_rows(docs: DataFrame) -> DataFrame:
+    """Database-catalog rows at the catalog's greatest version."""
+    latest = latest_catalog_version(docs, DATABASE)
+    return database_catalog_rows(at_version(docs, latest))
 
 
 def _finish(

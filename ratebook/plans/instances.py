@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import gib_amount, whole_number_int
 from ratebook.operators.offers import rates_flat
-from ratebook.plans.catalogs import at_latest_version, compute_catalog_rows, database_catalog_rows
+from ratebook.plans.catalogs import latest_compute_rows, latest_database_rows
 
 SIZE_ATTRIBUTES = (
     ("vcpu", "vcpu_text"),
@@ -27,7 +27,7 @@ SIZE_ATTRIBUTES = (
 def latest_hourly_compute(docs: DataFrame) -> DataFrame:
     """Compute-catalog rows at the catalog's greatest version, in USD per hour,
     with the product's size attributes."""
-    rows = at_latest_version(compute_catalog_rows(docs, extra_attributes=SIZE_ATTRIBUTES))
+    rows = latest_compute_rows(docs, extra_attributes=SIZE_ATTRIBUTES)
     return rows.where((F.col("currency") == "USD") & (F.col("unit") == "Hrs"))
 
 
@@ -170,26 +170,38 @@ def reservation_recommendation(docs: DataFrame, intake: DataFrame) -> DataFrame:
         .groupBy("sku_aws")
         .agg(F.count(F.lit(1)).alias("intake_rows"))
     )
-    wanted = candidates.join(demand, F.col("instance_type") == F.col("sku_aws"))
-    w = Window.partitionBy("sku_aws", "location").orderBy(
-        F.col("effective_hourly").asc_nulls_last(),
-        F.col("lease_contract_length").asc_nulls_last(),
-        F.col("offering_class").asc_nulls_last(),
-        F.col("purchase_option").asc_nulls_last(),
-        F.col("term_key"),
+    # The best term per (type, location) is the minimum of an ordering struct
+    # (NULLs last, then the tie-breakers), a grouped aggregate that is reduced
+    # on the map side, so a popular type in a popular location stays cheap.
+    order_then_payload = F.struct(
+        F.col("effective_hourly").isNull().alias("k1"), F.col("effective_hourly").alias("k2"),
+        F.col("lease_contract_length").isNull().alias("k3"), F.col("lease_contract_length").alias("k4"),
+        F.col("offering_class").isNull().alias("k5"), F.col("offering_class").alias("k6"),
+        F.col("purchase_option").isNull().alias("k7"), F.col("purchase_option").alias("k8"),
+        F.col("term_key").alias("k9"),
+        F.col("od_hourly"), F.col("savings_fraction"),
+    )
+    best = (
+        candidates.groupBy("instance_type", "location")
+        .agg(F.min(order_then_payload).alias("best"))
+        .join(demand, F.col("instance_type") == F.col("sku_aws"))
     )
-    best = wanted.withColumn("pick", F.row_number().over(w)).where(F.col("pick") == 1)
     return best.select(
-        "sku_aws", "location", "intake_rows", "term_key", "lease_contract_length",
-        "offering_class", "purchase_option", "od_hourly", "effective_hourly",
-        F.col("savings_fraction"),
+        "sku_aws", "location", "intake_rows",
+        F.col("best.k9").alias("term_key"),
+        F.col("best.k4").alias("lease_contract_length"),
+        F.col("best.k6").alias("offering_class"),
+        F.col("best.k8").alias("purchase_option"),
+        F.col("best.od_hourly").alias("od_hourly"),
+        F.col("best.k2").alias("effective_hourly"),
+        F.col("best.savings_fraction").alias("savings_fraction"),
     )
 
 
 def rds_engine_premium(docs: DataFrame) -> DataFrame:
     """Each database engine's price relative to the cheapest engine for the same
     instance type, location and deployment option."""
-    rows = at_latest_version(database_catalog_rows(docs)).where(
+    rows = latest_database_rows(docs).where(
         (F.col("term_type") == "OnDemand")
         & (F.col("currency") == "USD")
         & (F.col("unit") == "Hrs")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import EXPIRED_SUFFIX, empty_to_null, trim_ws
-from ratebook.plans.catalogs import at_latest_version, azure_compute_rows, compute_catalog_rows
+from ratebook.plans.catalogs import azure_compute_rows, compute_catalog_rows, latest_compute_rows
 from ratebook.schemas import INTAKE_COLUMNS
 
 
@@ -98,7 +98,7 @@ def intake_unpriced_skus(intake: DataFrame, docs: DataFrame, cards: DataFrame) -
 
 
 def _latest_compute(docs: DataFrame) -> DataFrame:
-    return at_latest_version(compute_catalog_rows(docs))
+    return latest_compute_rows(docs)
 
 
 def intake_demand_by_type(intake: DataFrame, docs: DataFrame) -> DataFrame:

@@ -39,17 +39,15 @@ class AlertState(SnapshotStore):
         except AnalysisException:
             return None
 
-    def absorb(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Stored state united with a batch of shards (not yet committed)."""
+    def absorb(self, docs: DataFrame, seq: int) -> tuple[DataFrame, DataFrame]:
+        """State of snapshot ``seq`` united with a batch of shards."""
         rates = rates_flat(docs).select(*RATE_KEY5, "version", "price_per_unit")
         versions = docs.groupBy(F.col("offerCode").alias("offer_code"), "version").agg(
             F.max(iso_timestamp(F.col("publicationDate"))).alias("publication_date")
         )
-        old_rates, old_versions = self.read("rates"), self.read("versions")
-        if old_rates is not None:
-            rates = old_rates.unionByName(rates)
-        if old_versions is not None:
-            versions = old_versions.unionByName(versions)
+        if seq > 0:
+            rates = self.read("rates", seq).unionByName(rates)
+            versions = self.read("versions", seq).unionByName(versions)
         rates = rates.dropDuplicates(list(ALERT_KEY))
         versions = versions.groupBy("offer_code", "version").agg(
             F.max("publication_date").alias("publication_date")
@@ -114,17 +112,22 @@ def start_price_alerts(
     lateness: dt.timedelta | None = dt.timedelta(days=7),
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the alert stream over offer shards. Each batch appends new alerts
-    (skipping any already in the sink), then commits its state."""
+    """Start the alert stream over offer shards. Each batch writes its new
+    state as a snapshot, appends the alerts computed from that snapshot
+    (skipping any already in the sink), and only then records the batch, so a
+    replay after a stop repeats no alert."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         state = AlertState(batch.sparkSession, state_path)
         label = f"batch-{epoch_id}"
         if label in state.merged_labels():
             return
-        rates, versions = state.absorb(batch)
-        _emit(state, settled_changes(rates, versions, threshold, lateness))
-        state.commit(label, {"rates": rates, "versions": versions})
+        seq = state.latest_seq()
+        rates, versions = state.absorb(batch, seq)
+        state.write_snapshot(seq + 1, {"rates": rates, "versions": versions})
+        stored_rates, stored_versions = state.read("rates", seq + 1), state.read("versions", seq + 1)
+        _emit(state, settled_changes(stored_rates, stored_versions, threshold, lateness))
+        state.record(label, seq + 1)
 
     writer = shards.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_location
