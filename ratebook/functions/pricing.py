@@ -1,6 +1,6 @@
 """Column functions for prices: casts, usage ranges, yearly and reserved costs.
 
-All money stays decimal until a contract asks for a double, and a NULL price
+All money stays decimal until a result is defined in double, and a NULL price
 gives a NULL result. Nothing is rounded.
 """
 

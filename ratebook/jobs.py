@@ -345,7 +345,7 @@ def compare_by_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_by_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original ordinal-paired comparison for type a1.2xlarge."""
+    """The legacy ordinal-paired comparison for type a1.2xlarge."""
     t = _t(spark, tables_dir)
     return compare.compare_by_ordinal(
         catalogs.aws_compute_catalog(t.offer_docs()),

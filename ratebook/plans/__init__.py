@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of the result of query ``name``."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

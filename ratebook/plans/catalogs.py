@@ -35,7 +35,7 @@ RATE_HEAD = ("offer_code", "version", "sku", "term_type", "term_key", "rate_code
 # Compute families, compared with all white space removed (the feeds spell bare
 # metal both with and without a space before the bracket).
 COMPUTE_FAMILY_KEYS = ("ComputeInstance", "ComputeInstance(baremetal)")
-# The same families spelled exactly as the original job compares them.
+# The same families spelled exactly as the legacy catalog compares them.
 COMPUTE_FAMILIES_EXACT = ("Compute Instance", "Compute Instance(bare metal)")
 
 
@@ -271,7 +271,7 @@ def aws_compute_catalog(
     """On-demand EC2 compute-instance prices with a yearly cost.
 
     ``yearly_price = price_per_unit x periods`` exactly; the default is 8,760
-    hours. ``exact_family=True, periods=365`` reproduces the original job,
+    hours. ``exact_family=True, periods=365`` reproduces the legacy catalog,
     which dropped bare-metal products spelled with a space and multiplied by
     365. The unit stays beside the result because nothing checks it.
     """
@@ -318,7 +318,7 @@ def azure_compute_catalog(
 
     ``yearly_price = price_per_unit x 8760`` whatever the unit; the one-year
     reservation is ``yearly / 1.666667`` and the three-year one that over
-    ``1.5``, both in double. ``category=None`` reproduces the original job,
+    ``1.5``, both in double. ``category=None`` reproduces the legacy catalog,
     whose category filter was lost, so every meter is annualised.
     """
     rows = azure_compute_rows(cards, category)
@@ -333,7 +333,7 @@ def azure_storage_catalog(
 
 
 def azure_storage_catalog_zipped(cards: DataFrame) -> DataFrame:
-    """The meter list as the original job built it: meters zipped by position
+    """The meter list in its legacy form: meters zipped by position
     with offer terms, nothing de-duplicated, numbered in no set order."""
     rows = meter_project(meters_explode(cards, zip_offer_terms=True))
     return row_id_unordered(rows).select(*AZURE_COLUMNS)

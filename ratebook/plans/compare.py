@@ -1,5 +1,5 @@
 """Vendor comparisons: the intake-driven comparison fit for cost decisions,
-the original ordinal pairing kept for continuity, and proposed Azure-to-AWS
+the legacy ordinal pairing kept for continuity, and proposed Azure-to-AWS
 machine equivalents."""
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def compare_by_ordinal(
     intake: DataFrame,
     instance_types: Iterable[str] = DEFAULT_INSTANCE_TYPES,
 ) -> DataFrame:
-    """The original four-column comparison, as it was written.
+    """The legacy four-column comparison, unchanged.
 
     It pairs the AWS and Azure compute catalogs by ``price_id`` - so unrelated
     products sit side by side - keeps pairs whose AWS type is listed, and

@@ -1,4 +1,4 @@
--- EC2 on-demand compute prices as the original job computed them: exact family names, 365 periods.
+-- EC2 on-demand compute prices in the legacy form: exact family names, 365 periods.
 WITH rates AS (
   SELECT DISTINCT ON (d.offerCode, d.version, tt.key, tk.key, pd.key, pp.key)
          d.offerCode AS offer_code, d.version, tt.key AS term_type, tk.key AS term_key,

@@ -1,10 +1,10 @@
-"""Each job that has a reference SQL statement returns the same rows as
-DuckDB computes with it from the raw tables."""
+"""Each job that has a result SQL statement returns the same rows as DuckDB
+computes with it from the raw tables."""
 
 import pytest
 
 from ratebook import jobs
-from ratebook.plans import reference_sql, reference_sql_names
+from ratebook.plans import result_sql, result_sql_names
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 # Jobs whose ids are dense but in no defined order: ids are checked apart.
@@ -12,12 +12,12 @@ UNORDERED_IDS = {"azure_storage_catalog_zipped"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", result_sql_names())
+def test_matches_result_sql(spark, name, folder):
     tables = data_dir(folder)
     df = getattr(jobs, name)(spark, tables)
     got = rows_of_spark(df)
-    want = rows_of_duck(duck(tables), reference_sql(name))
+    want = rows_of_duck(duck(tables), result_sql(name))
     ignore = ()
     if name in UNORDERED_IDS:
         ids = sorted(r[df.columns.index("price_id")] for r in got)
