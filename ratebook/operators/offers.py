@@ -105,18 +105,46 @@ def term_rows(
     )
 
 
+def ondemand_terms_explode(docs: DataFrame, offer_codes: Iterable[str] | None = None) -> DataFrame:
+    """On-demand terms, one row per term."""
+    return term_rows(docs, offer_codes, ["OnDemand"])
+
+
+def reserved_terms_explode(docs: DataFrame, offer_codes: Iterable[str] | None = None) -> DataFrame:
+    """Reserved terms, one row per term."""
+    return term_rows(docs, offer_codes, ["Reserved"])
+
+
+def terms_union(reserved: DataFrame, ondemand: DataFrame) -> DataFrame:
+    """Reserved and on-demand term rows stacked, duplicates kept. (Exploding
+    the term-type map once, as :func:`term_rows` does, gives the same rows in
+    one scan.)"""
+    return reserved.unionByName(ondemand)
+
+
+def term_attributes_expand(terms: DataFrame) -> DataFrame:
+    """Lift lease length, offering class and purchase option to columns; NULL
+    when absent (always for on-demand terms)."""
+    return terms.withColumns(
+        {dst: F.col("term.termAttributes").getItem(src) for dst, src in TERM_ATTRIBUTES.items()}
+    )
+
+
+def price_dimensions_explode(terms: DataFrame) -> DataFrame:
+    """One row per price dimension (rate) of each term, as ``rate_code, dim``."""
+    return terms.select("*", F.explode("term.priceDimensions").alias("rate_code", "dim"))
+
+
+def currency_explode(rates: DataFrame) -> DataFrame:
+    """One row per currency of each rate, as ``currency, price``; nothing is
+    converted."""
+    return rates.select("*", F.explode("dim.pricePerUnit").alias("currency", "price"))
+
+
 def rates_explode(terms: DataFrame) -> DataFrame:
     """Unnest each term's price dimensions and currencies into typed rows."""
-    keep = [c for c in terms.columns if c != "term"]
-    dims = terms.select(
-        *keep, "term", F.explode("term.priceDimensions").alias("rate_code", "dim")
-    )
-    priced = dims.select(
-        *keep, "term", "rate_code", "dim", F.explode("dim.pricePerUnit").alias("currency", "price")
-    )
-    attrs = [
-        F.col("term.termAttributes").getItem(src).alias(dst) for dst, src in TERM_ATTRIBUTES.items()
-    ]
+    priced = currency_explode(price_dimensions_explode(term_attributes_expand(terms)))
+    attrs = [F.col(dst) for dst in TERM_ATTRIBUTES]
     return priced.select(
         "offer_code",
         "version",

@@ -62,18 +62,46 @@ def compare_by_ordinal(
     intake row matching the AWS type. Both labels come from the intake row.
     Use :func:`compare_by_intake` for decisions.
     """
-    aws = aws_catalog.where(F.col("instance_type").isin(list(instance_types))).select(
+    aws = instance_type_filter(aws_catalog, instance_types)
+    pairs = ordinal_pair_join(azure_catalog, aws)
+    rows = intake.select("sku_azure", "sku_aws")
+    return matches_union(intake_azure_join(pairs, rows), intake_aws_join(pairs, rows))
+
+
+_COMPARISON_COLUMNS = ("sku_azure", "azure_yearly_price", "sku_aws", "aws_yearly_price")
+
+
+def instance_type_filter(catalog: DataFrame, instance_types: Iterable[str]) -> DataFrame:
+    """Compute-catalog rows of the listed instance types."""
+    return catalog.where(F.col("instance_type").isin(list(instance_types)))
+
+
+def ordinal_pair_join(azure: DataFrame, aws: DataFrame) -> DataFrame:
+    """Azure row n beside AWS row n (equal ``price_id``), keeping each side's
+    name and yearly price."""
+    return aws.select(
         "price_id", "instance_type", F.col("yearly_price").alias("aws_yearly_price")
+    ).join(
+        azure.select("price_id", "meter_name", F.col("yearly_price").alias("azure_yearly_price")),
+        "price_id",
     )
-    azure = azure_catalog.select(
-        "price_id", "meter_name", F.col("yearly_price").alias("azure_yearly_price")
+
+
+def intake_azure_join(pairs: DataFrame, intake: DataFrame) -> DataFrame:
+    """Pairs matched to intake rows whose Azure name equals the meter name."""
+    return pairs.join(intake, F.col("sku_azure") == F.col("meter_name"))
+
+
+def intake_aws_join(pairs: DataFrame, intake: DataFrame) -> DataFrame:
+    """Pairs matched to intake rows whose AWS type equals the instance type."""
+    return pairs.join(intake, F.col("sku_aws") == F.col("instance_type"))
+
+
+def matches_union(azure_matches: DataFrame, aws_matches: DataFrame) -> DataFrame:
+    """Both match sets stacked by column name, duplicates kept."""
+    return azure_matches.select(*_COMPARISON_COLUMNS).unionByName(
+        aws_matches.select(*_COMPARISON_COLUMNS), allowMissingColumns=True
     )
-    pairs = aws.join(azure, "price_id")
-    rows = intake.select("sku_azure", "sku_aws")
-    by_azure = pairs.join(rows, F.col("sku_azure") == F.col("meter_name"))
-    by_aws = pairs.join(rows, F.col("sku_aws") == F.col("instance_type"))
-    columns = ["sku_azure", "azure_yearly_price", "sku_aws", "aws_yearly_price"]
-    return by_azure.select(*columns).unionByName(by_aws.select(*columns))
 
 
 def azure_aws_sku_matching(docs: DataFrame, cards: DataFrame) -> DataFrame:
