@@ -19,16 +19,27 @@ ONE_YEAR_DIVISOR = 1.666667
 THREE_YEAR_DIVISOR = 1.5
 
 
+def strict_decimal(text: Column, decimal_type: str, what: str) -> Column:
+    """Text as a decimal; a value that is not a number (or does not fit) fails
+    the job with an error naming it, whatever the session's ANSI setting."""
+    parsed = text.try_cast(decimal_type)
+    return F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit(f"malformed {what}: "), text)),
+    ).otherwise(parsed)
+
+
 def price_cast(price: Column) -> Column:
-    """Price string as DECIMAL(20,10). Under ANSI mode a non-numeric price fails
-    the job instead of becoming NULL."""
-    return price.cast(PRICE_TYPE)
+    """Price string as DECIMAL(20,10); a non-numeric price fails the job
+    instead of becoming NULL."""
+    return strict_decimal(price, PRICE_TYPE, "price")
 
 
 def range_cast(bound: Column) -> Column:
-    """Usage-range bound as DECIMAL(28,10); the open end ``Inf`` is NULL."""
+    """Usage-range bound as DECIMAL(28,10); the open end ``Inf`` is NULL and
+    any other non-numeric bound fails the job."""
     return F.when(bound == F.lit("Inf"), F.lit(None).cast(RANGE_TYPE)).otherwise(
-        bound.cast(RANGE_TYPE)
+        strict_decimal(bound, RANGE_TYPE, "usage range")
     )
 
 
