@@ -375,6 +375,12 @@ def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.write_unified_catalog(out, scratch_folder(spark, "unified-catalog"))
 
 
+def unified_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of each vendor's price list per service and currency."""
+    t = _t(spark, tables_dir)
+    return exports.unified_catalog_summary(exports.unified_catalog(t.offer_docs(), t.rate_cards()))
+
+
 def catalog_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The database catalog through a CSV round trip."""
     catalog = catalogs.aws_database_catalog(_t(spark, tables_dir).offer_docs())
