@@ -164,14 +164,17 @@ def migration_cost_estimate(intake: DataFrame, docs: DataFrame, cards: DataFrame
     )
 
 
-def intake_sku_components(intake: DataFrame, max_rounds: int = 64) -> DataFrame:
+def intake_sku_components(intake: DataFrame) -> DataFrame:
     """Connected components of machine names linked by intake rows.
 
     Nodes are ``AWS:<name>`` and ``Azure:<name>`` over cleaned names; each row
-    with both names is an edge. Labels propagate by iterated min-label joins
-    (each round a distributed join and aggregate); the loop stops when no
-    label changes, which takes at most the component diameter in rounds.
-    Lineage is cut with a checkpoint every round.
+    with both names is an edge. Every node starts labelled by itself; each
+    round offers every label across every edge and keeps the least
+    (a distributed join and aggregate), then jumps each label to its own
+    label's label, which shortens long chains geometrically. Labels only
+    decrease and stay inside their component, so the loop ends, exactly, when
+    a round changes nothing; each component is then labelled by its least
+    node. Lineage is cut with a checkpoint every round.
     """
     from ratebook.session import materialize
 
@@ -189,17 +192,25 @@ def intake_sku_components(intake: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialize(edges)
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges.a == labels.node).select(
             F.col("b").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
+        stepped = labels.join(best, "node", "left").select(
             "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("next"),
+        )
+        hop = stepped.select(F.col("node").alias("via"), F.col("next").alias("via_label"))
+        jumped = stepped.join(hop, stepped.next == hop.via, "left").select(
+            "node",
+            F.least(F.col("next"), F.coalesce(F.col("via_label"), F.col("next"))).alias("next"),
+            "label",
+        )
+        updated = materialize(
+            jumped.select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("changed"))
         )
-        updated = materialize(updated)
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("node", "label")
         if changed == 0:

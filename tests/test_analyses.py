@@ -103,3 +103,24 @@ def test_dense_ids_move_only_partition_counts_to_one_task(spark):
         if "SinglePartition" in block and "Exchange" in block:
             inputs = block.split("Input [")[1].split("]")[0]
             assert inputs.startswith("2") and "__rb_n" in block, block
+
+
+def test_components_of_a_long_chain_match_brute_force(spark):
+    from tests.builders import intake_df
+
+    from ratebook.plans.intake import intake_sku_components
+
+    # A made-up sheet whose rows chain 40 AWS and 40 Azure names into one path,
+    # plus a separate pair and a name without a partner.
+    rows = []
+    for i in range(40):
+        rows.append({"sku_aws": f"t{i:02d}.large", "sku_azure": f"Z{i:02d}"})
+        rows.append({"sku_aws": f"t{i + 1:02d}.large", "sku_azure": f"Z{i:02d}"})
+    rows += [{"sku_aws": "solo.pair", "sku_azure": "Solo"}, {"sku_aws": "alone.large", "sku_azure": None}]
+    out = {(r.vendor, r.sku): (r.component, r.component_size) for r in intake_sku_components(intake_df(spark, rows)).collect()}
+    chain = {f"AWS:t{i:02d}.large" for i in range(41)} | {f"Azure:Z{i:02d}" for i in range(40)}
+    for node in chain:
+        vendor, sku = node.split(":", 1)
+        assert out[(vendor, sku)] == (min(chain), len(chain))
+    assert out[("Azure", "Solo")] == ("AWS:solo.pair", 2)
+    assert out[("AWS", "alone.large")] == ("AWS:alone.large", 1)
