@@ -25,10 +25,11 @@ def empty_to_null(c: Column) -> Column:
 
 
 def unit_key(unit: Column) -> Column:
-    """Spelling-insensitive unit: lower case without ``-``, ``/``, white space or a
-    trailing ``th`` (``GB-Mo`` and ``GB-month`` both give ``gbmo``)."""
+    """Spelling-insensitive unit: lower case without ``-``, ``/`` or white space,
+    and a spelled-out month shortened (``GB-Mo`` and ``GB-month`` both give
+    ``gbmo``)."""
     stripped = F.regexp_replace(F.lower(unit), r"[-/\s]", "")
-    return F.regexp_replace(stripped, r"th$", "")
+    return F.regexp_replace(stripped, r"nth$", "")
 
 
 def whole_number_int(text: Column) -> Column:

@@ -31,7 +31,7 @@ rp AS (
 ),
 u AS (
   SELECT offer_code, product_family, unit,
-         regexp_replace(regexp_replace(lower(unit), '[-/\s]', '', 'g'), 'th$', '') AS unit_key,
+         regexp_replace(regexp_replace(lower(unit), '[-/\s]', '', 'g'), 'nth$', '') AS unit_key,
          count(DISTINCT (version, term_type, term_key, rate_code, currency)) AS price_rows,
          count(DISTINCT sku) AS skus
   FROM rp GROUP BY offer_code, product_family, unit
