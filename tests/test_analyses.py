@@ -78,10 +78,6 @@ def test_meter_category_is_learnable_on_held_out_meters(spark):
     assert accuracy >= 0.9
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_catalog_plans_push_filters_and_stay_in_the_jvm(spark):
     docs = Tables(spark, data_dir("sf0.01")).offer_docs()
     rows = catalogs.compute_catalog_rows(docs)
