@@ -84,9 +84,16 @@ def term_rows(
     docs: DataFrame,
     offer_codes: Iterable[str] | None = None,
     term_types: Iterable[str] | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """One row per term entry: offer, version, publication date, term type,
-    SKU map key, term key and the term struct. Not de-duplicated."""
+    SKU map key, term key and the term struct. Not de-duplicated.
+
+    A whole document arriving as one row is unnested by one task. ``spread``
+    redistributes the per-SKU rows round-robin over that many partitions
+    before the deeper unnesting, so a single huge document uses every core;
+    sharded input needs no spreading.
+    """
     docs = restrict_offers(docs, offer_codes).where(F.col("terms").isNotNull())
     terms = F.col("terms")
     if term_types is not None:
@@ -100,6 +107,8 @@ def term_rows(
     keep = ["offer_code", "version", "publication_date_text"]
     by_type = docs.select(*head, F.explode(terms).alias("term_type", "by_sku"))
     by_sku = by_type.select(*keep, "term_type", F.explode("by_sku").alias("sku_key", "by_key"))
+    if spread:
+        by_sku = by_sku.repartition(spread)
     return by_sku.select(
         *keep, "term_type", "sku_key", F.explode("by_key").alias("term_key", "term")
     )
@@ -170,16 +179,18 @@ def rates_flat(
     offer_codes: Iterable[str] | None = None,
     term_types: Iterable[str] | None = None,
     cluster_by: Sequence[str] | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """One typed price row per distinct (offer, version, term type, term key,
     rate code, currency). Orphan terms (without a product) are kept.
+    ``spread`` is passed to :func:`term_rows` for inputs of whole documents.
 
     Prices and ranges are cast under ANSI mode, so a non-numeric value fails
     the job. ``cluster_by`` (a subset of the key) hash-partitions the rows
     before de-duplication, so a later window or aggregate on those columns
     needs no second shuffle.
     """
-    rates = rates_explode(term_rows(docs, offer_codes, term_types))
+    rates = rates_explode(term_rows(docs, offer_codes, term_types, spread=spread))
     if cluster_by:
         rates = rates.repartition(*cluster_by)
     return rates.dropDuplicates(list(RATE_KEY))

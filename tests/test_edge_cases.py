@@ -260,6 +260,13 @@ def test_unknown_offer_code_is_a_clear_error(spark):
         offer_index_resolve(index, ["AmazonEC2", "AmazonNope"])
 
 
+def test_spreading_a_whole_document_changes_no_rows(spark):
+    dims = [dim(f"SKU{i}.T.R", {"USD": f"0.{i}1"}) for i in range(6)]
+    terms = {f"SKU{i}": [term(f"SKU{i}", "T", [dims[i]])] for i in range(6)}
+    docs = ec2(spark, [product(f"SKU{i}", "Compute Instance") for i in range(6)], terms)
+    assert sorted(rates_flat(docs, spread=4).collect()) == sorted(rates_flat(docs).collect())
+
+
 def test_unknown_service_fails_before_writing():
     from ratebook.plans.exports import check_services
 
