@@ -97,3 +97,15 @@ def test_current_price_store_resumes_and_ignores_remerges(spark, tmp_path):
     cols = store.table().columns
     assert_same_rows(after, before, cols)
     assert_same_rows(after, rows_of_spark(history.rate_current_upsert(docs).select(*cols)), cols)
+
+
+def test_price_as_of_boundaries(spark):
+    docs = Tables(spark, data_dir("sf0.001")).offer_docs()
+    assert history.price_as_of(docs, "2000-01-01T00:00:00Z").count() == 0
+    latest = docs.groupBy(F.col("offerCode").alias("offer_code")).agg(F.max("version").alias("version"))
+    from ratebook.operators.offers import rates_flat
+
+    want = rates_flat(docs).join(latest, ["offer_code", "version"], "left_semi")
+    got = history.price_as_of(docs, "2100-01-01T00:00:00Z")
+    cols = got.columns
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(*cols)), cols)
