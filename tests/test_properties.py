@@ -42,3 +42,24 @@ def test_padding_and_aws_case_do_not_change_cleaned_pairs(spark, rows, pads):
 def test_month_spellings_share_a_unit_key(spark, spelling):
     key = spark.range(1).select(unit_key(F.lit(spelling)).alias("k")).collect()[0].k
     assert key == "gbmo"
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    n=st.integers(min_value=0, max_value=400),
+    parts=st.integers(min_value=1, max_value=6),
+    modulus=st.integers(min_value=1, max_value=50),
+)
+def test_dense_ids_equal_row_number(spark, n, parts, modulus):
+    from pyspark.sql import Window
+
+    from ratebook.operators.ids import row_id_ordered
+
+    df = spark.range(0, n, numPartitions=parts).select(
+        (F.col("id") % modulus).cast("string").alias("k"), F.col("id").alias("v")
+    )
+    got = sorted(row_id_ordered(df, ["k", "v"], "rid").select("rid", "k", "v").collect())
+    want = sorted(
+        df.select(F.row_number().over(Window.orderBy("k", "v")).cast("long").alias("rid"), "k", "v").collect()
+    )
+    assert got == want
