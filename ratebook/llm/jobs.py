@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, jaccard, mixing, quality_model, quality_rules, secrets, sharding, toxicity
+from ratebook.llm import decontamination, jaccard, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
 from ratebook.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are copies of each other but for small edits."""
     return jaccard.near_copies(_table(spark, folder, "documents"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    return repeats.without_repeats(_table(spark, folder, "documents")).drop("kept")
