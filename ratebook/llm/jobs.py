@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, jaccard, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
+from ratebook.llm import decontamination, jaccard, lines, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
 from ratebook.sources.tables import table_path
 
 
@@ -61,3 +61,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur earlier."""
     return repeats.without_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without lines that repeat earlier ones but for a word."""
+    return lines.without_repeated_lines(_table(spark, folder, "documents"))
