@@ -4,8 +4,9 @@ Labels only say whether a document is toxic. Severity grades come from them: a
 toxic document's grade is the number of different words in it that occur
 almost only in toxic ones, from 1 to the highest grade. The model shares one weight
 per hashed word across the ordered thresholds between grades:
-P(grade > k) = sigmoid(sum of weights - threshold k). Weights are driven to
-zero unless they earn their place, so a text is scored by few words.
+P(grade > k) = sigmoid(sum of weights - threshold k). Weights are never negative
+and are driven to zero unless they earn their place: few words can raise a
+text's severity, and none can talk it down.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ GRADES = 4
 #: Most labelled documents of each kind, toxic and clean, that the fit uses.
 SAMPLE_PER_LABEL = 4_000
 #: Expected severity from which a document counts as toxic.
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 @dataclass
@@ -83,8 +84,7 @@ def fit(toxic: np.ndarray, rows: np.ndarray, buckets: np.ndarray, steps: int = 1
         slope = np.bincount(place, gap.sum(1)[rows], minlength=len(used)) / len(toxic)
         squares += slope**2
         rate = 0.3 / np.sqrt(squares)
-        w = w - rate * slope
-        w = np.sign(w) * np.maximum(np.abs(w) - rate * 1e-3, 0)
+        w = np.maximum(w - rate * (slope + 1e-3), 0)
         t_slope = -gap.mean(0)
         t_squares += t_slope**2
         thresholds = np.sort(thresholds - 0.3 * t_slope / np.sqrt(t_squares))
