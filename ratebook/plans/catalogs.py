@@ -214,24 +214,27 @@ def azure_compute_rows(cards: DataFrame, category: str | None = "Virtual Machine
 def latest_catalog_version(
     docs: DataFrame, spec: AwsCatalogSpec, family_filter: Column | None = None
 ) -> str | None:
-    """The greatest version at which the catalog has rows, found from keys only:
-    (version, sku) of qualifying products semi-joined with (version, sku) of
-    priced terms. Only that one value comes back to the driver."""
+    """The greatest version at which the catalog has rows.
+
+    The published versions come from the documents' headers, one value per
+    publication; they are tried newest first, and mostly the first one serves,
+    so only its sections are unnested.
+    """
     from ratebook.operators.offers import products_explode, rates_explode, term_rows
 
     if family_filter is None and spec.family_filter is not None:
         family_filter = spec.family_filter()
-    products = products_explode(docs.where(F.col("offerCode") == spec.offer_code))
-    if family_filter is not None:
-        products = products.where(family_filter)
-    product_keys = products.select("version", "sku").where(F.col("sku").isNotNull()).distinct()
-    term_keys = (
-        rates_explode(term_rows(docs, [spec.offer_code], spec.term_types))
-        .select("version", "sku")
-        .distinct()
-    )
-    joined = term_keys.join(product_keys, ["version", "sku"], "left_semi")
-    return joined.agg(F.max("version")).collect()[0][0]
+    own = docs.where(F.col("offerCode") == spec.offer_code)
+    versions = [r.version for r in own.select("version").distinct().collect()]
+    for version in sorted(versions, reverse=True):
+        held = own.where(F.col("version") == version)
+        products = products_explode(held)
+        if family_filter is not None:
+            products = products.where(family_filter)
+        priced = rates_explode(term_rows(held, [spec.offer_code], spec.term_types)).select("sku")
+        if priced.join(products.select("sku"), "sku", "left_semi").limit(1).count():
+            return version
+    return None
 
 
 def at_version(docs: DataFrame, version: str | None) -> DataFrame:

@@ -110,18 +110,17 @@ def top_instance_types_per_location(docs: DataFrame, k: int = 5) -> DataFrame:
 LEASE_YEARS = {"1yr": 1, "3yr": 3}
 
 
-def _latest_offer_versions(docs: DataFrame) -> DataFrame:
-    return docs.groupBy(F.col("offerCode").alias("offer_code")).agg(
-        F.max("version").alias("version")
-    )
+def _latest_docs(docs: DataFrame) -> DataFrame:
+    """The documents of each offer's greatest version, chosen by their headers
+    before anything is unnested."""
+    latest = docs.groupBy("offerCode").agg(F.max("version").alias("version"))
+    return docs.join(latest, ["offerCode", "version"], "left_semi")
 
 
 def reserved_savings(docs: DataFrame) -> DataFrame:
     """Effective hourly cost, savings against on-demand and break-even hours
     of every one- and three-year reserved term (current versions, USD)."""
-    rates = rates_flat(docs, term_types=["OnDemand", "Reserved"]).join(
-        _latest_offer_versions(docs), ["offer_code", "version"], "left_semi"
-    ).where(F.col("currency") == "USD")
+    rates = rates_flat(_latest_docs(docs), term_types=["OnDemand", "Reserved"]).where(F.col("currency") == "USD")
     reserved = rates.where(
         (F.col("term_type") == "Reserved")
         & F.col("lease_contract_length").isin(list(LEASE_YEARS))
@@ -228,24 +227,23 @@ STORAGE_UNITS = ("GB", "GB-Mo", "GB-month")
 def tiered_usage_cost(docs: DataFrame, usage: float | str = 100000) -> DataFrame:
     """Cost of ``usage`` GB under each graduated on-demand price term, summing
     each tier's price over the part of the usage that falls in its range."""
-    rates = rates_flat(docs, term_types=["OnDemand"]).join(
-        _latest_offer_versions(docs), ["offer_code", "version"], "left_semi"
-    ).where(F.col("currency") == "USD")
+    rates = rates_flat(_latest_docs(docs), term_types=["OnDemand"]).where(F.col("currency") == "USD")
     amount = F.lit(str(usage)).cast("decimal(28,10)")
     upper = F.when(F.col("end_range").isNull() | (F.col("end_range") > amount), amount).otherwise(
         F.col("end_range")
     )
     quantity = F.greatest(upper - F.col("begin_range"), F.lit(0).cast("decimal(28,10)"))
-    # Narrow exact types keep the product's scale (decimal(38,20)), so nothing
-    # is rounded before the final cast.
-    tier_cost = F.col("price_per_unit").cast("decimal(18,10)") * quantity.cast("decimal(19,10)")
+    # A product of the full types needs more than 38 digits. Whole and fractional
+    # GB are priced apart, each exactly, and only the latter's sum is rounded.
+    price, whole = F.col("price_per_unit").cast("decimal(18,10)"), F.floor(quantity).cast("decimal(18,0)")
+    whole_cost, rest_cost = price * whole, price * (quantity - whole).cast("decimal(10,10)")
     qualifies = F.col("unit").isin(list(STORAGE_UNITS)) & F.col("begin_range").isNotNull()
     per_term = rates.groupBy("offer_code", "version", "term_key").agg(
         F.bool_and(F.coalesce(qualifies, F.lit(False))).alias("qualifies"),
         F.first("sku", ignorenulls=True).alias("sku"),
         F.min("unit").alias("unit"),
         F.count(F.lit(1)).alias("tiers"),
-        F.sum(tier_cost).alias("cost"),
+        (F.sum(whole_cost).cast("decimal(36,10)") + F.sum(rest_cost).cast("decimal(36,10)")).alias("cost"),
     )
     return per_term.where(F.col("qualifies")).select(
         "offer_code", "version", "term_key", "sku", "unit", "tiers",
@@ -256,8 +254,7 @@ def tiered_usage_cost(docs: DataFrame, usage: float | str = 100000) -> DataFrame
 def _current_usd_ondemand(docs: DataFrame) -> DataFrame:
     from ratebook.plans.flat import rates_with_products
 
-    rows = rates_with_products(docs, term_types=["OnDemand"]).where(F.col("currency") == "USD")
-    return rows.join(_latest_offer_versions(docs), ["offer_code", "version"], "left_semi")
+    return rates_with_products(_latest_docs(docs), term_types=["OnDemand"]).where(F.col("currency") == "USD")
 
 
 def price_histogram(docs: DataFrame) -> DataFrame:

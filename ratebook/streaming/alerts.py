@@ -27,7 +27,7 @@ from ratebook.plans.store import SnapshotStore
 ALERT_COLUMNS = (
     *RATE_KEY5, "version", "previous_version", "old_price", "new_price", "change_ratio",
 )
-ALERT_KEY = (*RATE_KEY5, "version")
+ALERT_KEY = (*RATE_KEY5, "previous_version", "version")
 
 
 class AlertState(SnapshotStore):
@@ -48,7 +48,7 @@ class AlertState(SnapshotStore):
         if seq > 0:
             rates = self.read("rates", seq).unionByName(rates)
             versions = self.read("versions", seq).unionByName(versions)
-        rates = rates.dropDuplicates(list(ALERT_KEY))
+        rates = rates.dropDuplicates([*RATE_KEY5, "version"])
         versions = versions.groupBy("offer_code", "version").agg(
             F.max("publication_date").alias("publication_date")
         )
@@ -109,25 +109,29 @@ def start_price_alerts(
     state_path: str,
     checkpoint_location: str,
     threshold: float = 0.1,
-    lateness: dt.timedelta | None = dt.timedelta(days=7),
+    lateness: dt.timedelta | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the alert stream over offer shards. Each batch writes its new
     state as a snapshot, appends the alerts computed from that snapshot
     (skipping any already in the sink), and only then records the batch, so a
-    replay after a stop repeats no alert."""
+    replay after a stop repeats no alert.
+
+    A version may always arrive between two others and change which prices
+    follow each other. By default every alert is therefore held until
+    ``flush_alerts`` is called on the drained stream. With ``lateness``, alerts
+    go out once both versions are that much older than the newest one; a
+    version that arrives later than that can make them wrong."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         state = AlertState(batch.sparkSession, state_path)
-        label = f"batch-{epoch_id}"
-        if label in state.merged_labels():
-            return
         seq = state.latest_seq()
         rates, versions = state.absorb(batch, seq)
         state.write_snapshot(seq + 1, {"rates": rates, "versions": versions})
         stored_rates, stored_versions = state.read("rates", seq + 1), state.read("versions", seq + 1)
-        _emit(state, settled_changes(stored_rates, stored_versions, threshold, lateness))
-        state.record(label, seq + 1)
+        if lateness is not None:
+            _emit(state, settled_changes(stored_rates, stored_versions, threshold, lateness))
+        state.record(f"batch-{epoch_id}", seq + 1)
 
     writer = shards.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_location

@@ -120,3 +120,29 @@ def test_components_of_a_long_chain_match_brute_force(spark):
         assert out[(vendor, sku)] == (min(chain), len(chain))
     assert out[("Azure", "Solo")] == ("AWS:solo.pair", 2)
     assert out[("AWS", "alone.large")] == ("AWS:alone.large", 1)
+
+
+def test_cost_of_a_very_large_volume_is_exact(spark):
+    from decimal import Decimal
+
+    from ratebook.plans.instances import tiered_usage_cost
+    from ratebook.sources.tables import Tables
+
+    docs = Tables(spark, data_dir("sf0.001")).offer_docs()
+    small, large = ({r["term_key"]: r["cost"] for r in tiered_usage_cost(docs, u).collect()} for u in ("10000000000", "10000000001.5"))
+    slopes = {large[k] - small[k] for k in small}
+    assert small and all(0 <= s < 10 for s in slopes) and any(s > 0 for s in slopes)
+    assert all(isinstance(s, Decimal) for s in slopes)
+
+
+def test_a_large_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    from ratebook.sources.files import parquet_sink
+
+    rows = spark.range(400_000).selectExpr("id", "sha2(string(id), 256) AS text", "'only' AS vendor")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        parquet_sink(rows, str(tmp_path / "out"), ["vendor"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "out" / "vendor=only").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 400_000

@@ -1,8 +1,6 @@
 """Streaming ingest reaches the batch result whatever the arrival order, batch
 split, re-delivery or restart."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from ratebook.plans import catalogs, history
@@ -58,7 +56,38 @@ def test_meter_ingest_with_redelivery(spark, tmp_path):
     assert_same_rows(rows_of_spark(got_fixed), rows_of_spark(want_fixed.select(*got.columns)), got.columns)
 
 
-def test_alerts_are_exact_once_late_versions_settle(spark, tmp_path):
+def test_a_second_stream_into_the_same_tables_loses_nothing(spark, tmp_path):
+    tables = Tables(spark, data_dir("sf0.001"))
+    docs, cards = tables.offer_docs(), tables.rate_cards()
+    halves = [F.col("offerCode") == "AmazonEC2", F.col("offerCode") != "AmazonEC2"]
+    for n, half in enumerate(halves):
+        docs.where(half).write.parquet(str(tmp_path / f"docs{n}"))
+        cards.where(F.col("Currency") == ("USD", "EUR")[n]).write.parquet(str(tmp_path / f"cards{n}"))
+        for start, read, name in (
+            (ingest.start_offer_ingest, ingest.offer_stream, "docs"),
+            (ingest.start_meter_ingest, ingest.ratecard_stream, "cards"),
+        ):
+            source = read(spark, str(tmp_path / f"{name}{n}"))
+            ingest.run_to_end(start(source, str(tmp_path / name), str(tmp_path / f"cp-{name}{n}"), available_now=True))
+    got = CurrentPriceStore(spark, str(tmp_path / "docs")).table()
+    want = history.rate_current_upsert(docs).select(*got.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns)
+    meters = ingest.MeterStore(spark, str(tmp_path / "cards")).table()
+    assert meters.count() == catalogs.azure_storage_catalog(cards).count()
+
+
+def test_versions_shared_by_offers_and_late_shards_are_merged(spark, tmp_path):
+    docs = Tables(spark, data_dir("sf0.001")).offer_docs()
+    store = CurrentPriceStore(spark, str(tmp_path / "store"))
+    early = (F.col("offerCode") == "AmazonEC2") & (F.hash(F.to_json("terms")) % 2 == 0)
+    store.merge_versions(docs.where(early))
+    store.merge_versions(docs)
+    got = store.table()
+    want = history.rate_current_upsert(docs).select(*got.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns)
+
+
+def test_alerts_are_exact_when_versions_arrive_out_of_order(spark, tmp_path):
     docs = Tables(spark, data_dir("odd")).offer_docs()
     versions = sorted(r.version for r in docs.select("version").distinct().collect())
     src, state, cp = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "cp")
@@ -69,7 +98,6 @@ def test_alerts_are_exact_once_late_versions_settle(spark, tmp_path):
         ingest.offer_stream(spark, src, max_files_per_trigger=1),
         state,
         cp,
-        lateness=dt.timedelta(days=3650),
         available_now=True,
     )
     ingest.run_to_end(query)
@@ -90,7 +118,7 @@ def test_current_price_store_resumes_and_ignores_remerges(spark, tmp_path):
     # A stop after the first version: only it was merged.
     store.merge_docs(docs.where(F.col("version") == versions[0]), label=versions[0])
     store.merge_versions(docs)
-    assert store.merged_labels() == set(versions)
+    assert {r.label for r in store.progress().collect()} == set(versions)
     before = rows_of_spark(store.table())
     store.merge_docs(docs.where(F.col("version") == versions[1]), label="again")
     after = rows_of_spark(store.table())
