@@ -1,107 +1,143 @@
 """Removing lines that repeat an earlier line but for one word.
 
-Two lines match if taking at most one word out of each leaves the same words.
-Every line therefore emits hashed keys of its deletion neighbourhood: the line
-itself and the line without each of its words. Lines that share a key match,
-and all lines of one key match each other, so each needs to know only the
-earliest line of its keys.
+Two lines match if one becomes the other by changing, adding or taking out at
+most one word. Every line emits hashed keys of its deletion neighbourhood: the
+whole line, and the line without each of its words. Equal keys prove an edit
+distance of at most one if one of them is a whole line, or if both lack the word
+at the same place. So each line needs to know only the earliest line of its keys.
 
 Most lines match nothing. One edit leaves the first or the last half of a line
-as it is, so only lines that share a half with another emit their keys.
+as it is, so only lines that share a half with another emit keys, and only for
+words outside that half. Bitmaps of fixed size hold the shared halves and the
+shared keys; a wrong hit there costs time, never a result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.words import let, words
+from ratebook.llm.words import words
 from ratebook.session import materialize
 
 #: Shorter lines are left alone: in them one word is most of the line.
 LEAST_WORDS = 5
-LONGEST = 1 << 30
-
-
-def _hashes(line: Column) -> Column:
-    return F.transform(words(line), lambda w: F.xxhash64(w))
+#: Bits of a bitmap (16 MB) and of each of its rows.
+BITS = 1 << 27
+ROW_BITS = 1 << 15
+WHOLE = -1
 
 
 def half_keys(h: Column) -> Column:
-    """Hashes of the first and the last half. A line one word longer halves
-    differently, so half of one word less is taken as well."""
+    """Hashes of the first half (even) and the last half (odd). A line one word
+    longer halves differently, so half of one word less is taken as well."""
 
     def pair(n: Column) -> list[Column]:
-        return [F.xxhash64(F.slice(h, 1, n)), F.xxhash64(F.slice(h, -n, n), F.lit(1))]
+        ends = [F.xxhash64(F.slice(h, 1, n)), F.xxhash64(F.slice(h, -n, n))]
+        return [F.shiftleft(F.shiftright(end, 1), 1).bitwiseOR(F.lit(last)) for last, end in enumerate(ends)]
 
     return F.array_distinct(F.array(*pair(F.floor(F.size(h) / 2).cast("int")), *pair(F.floor((F.size(h) - 1) / 2).cast("int"))))
 
 
-def deletion_keys(h: Column) -> Column:
-    """Two independent hashes, as a struct, of the line and of each line with one
-    word less. A hash adds up the pairs of neighbours, with a mark at either end;
-    taking a word out replaces two pairs by one, so each key takes one step."""
+def _long_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``h``, the hashes of its words, of each line long enough."""
+    content = F.split(F.coalesce("text", F.lit("")), "\n")
+    return (
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.posexplode(content).alias("line", "content"))
+        .select("doc_id", "line", F.explode(F.array(F.transform(words(F.col("content")), lambda w: F.xxhash64(w)))).alias("h"))
+        .where(F.size("h") >= LEAST_WORDS)
+    )
+
+
+def _bit(key: str) -> tuple[Column, Column]:
+    at = F.pmod(F.col(key), F.lit(BITS))
+    return F.floor(at / ROW_BITS).alias("row"), at % ROW_BITS
 
-    def joint(a: Column, b: Column, seed: int) -> Column:
-        return F.pmod(F.xxhash64(a, b, F.lit(seed)), F.lit(1 << 40))
 
-    def keys(m: Column) -> Column:  # m: the hashes between two marks
-        follow = F.slice(m, 2, LONGEST)
+def _bitmap(keys: DataFrame, key: str) -> DataFrame:
+    """At most BITS / ROW_BITS rows of ROW_BITS bits, with a bit set for each key."""
+    row, bit = _bit(key)
+    return keys.select(row, bit.alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
-        def total(seed: int) -> Column:
-            pairs = F.zip_with(F.slice(m, 1, F.size(m) - 1), follow, lambda a, b: joint(a, b, seed))
-            return F.aggregate(pairs, F.lit(0).cast("long"), lambda s, x: s + x)
 
-        def without(sums: Column) -> Column:
-            def less(i: Column, name: str, seed: int) -> Column:
-                a, b, c = m[i - 1], m[i], m[i + 1]
-                return (sums[name] - joint(a, b, seed) - joint(b, c, seed) + joint(a, c, seed)).alias(name)
+def _maybe_in(df: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key has its bit set."""
+    row, bit = _bit(key)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1
+    return df.withColumns({"row": row, "bit": bit}).join(F.broadcast(bitmap), "row").where(is_set).drop("row", "bit", "bits")
 
-            shorter = F.transform(F.sequence(F.lit(1), F.size(m) - 2), lambda i: F.struct(less(i, "x", 1), less(i, "y", 2)))
-            return F.array_distinct(F.concat(F.array(sums), shorter))
 
-        return let(F.struct(total(1).alias("x"), total(2).alias("y")), without)
+def deletion_keys(lines: DataFrame) -> DataFrame:
+    """``x``, ``y``, ``gap``, ``doc_id`` and ``line`` for every key of ``lines``:
+    ``gap`` is the place of the word left out, WHOLE for the whole line.
 
-    mark = F.array(F.lit(0).cast("long"))
-    return let(F.concat(mark, h, mark), keys)
+    A sequence is the sum of hashes of its words with their places, taken twice
+    (``x``, ``y``). Without word i, the words after it move up by one place."""
+    line = Window.partitionBy("k1", "k2")
+    before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    i, none = F.col("i"), F.lit(0).cast("long")
+
+    def placed(at: Column, seed: int) -> Column:
+        return F.pmod(F.xxhash64("w", at, F.lit(seed)), F.lit(1 << 40))
+
+    def without(here: str, up: str) -> Column:  # what follows word i is the total less what ends with it
+        return F.coalesce(F.sum(here).over(before), none) + F.sum(up).over(line) - F.sum(up).over(upto)
+
+    half = F.floor((F.size("h") - 1) / 2)
+    sums = (
+        lines.withColumns({"from": half, "to": F.size("h") - half})
+        .select("*", F.posexplode("h").alias("i", "w")).drop("h")
+        .withColumns({"here1": placed(i, 1), "here2": placed(i, 2), "up1": placed(i - 1, 1), "up2": placed(i - 1, 2)})
+        .select(
+            "doc_id", "line", "i",
+            ((F.col("same_start") & (i >= F.col("from"))) | (F.col("same_end") & (i < F.col("to")))).alias("open"),
+            F.struct(without("here1", "up1").alias("x"), without("here2", "up2").alias("y"), i.alias("gap")).alias("part"),
+            F.struct(F.sum("here1").over(line).alias("x"), F.sum("here2").over(line).alias("y"), F.lit(WHOLE).alias("gap")).alias("all"),
+        )
+    )
+    keys = F.array_compact(F.array(F.when(F.col("open"), F.col("part")), F.when(i == 0, F.col("all"))))
+    return sums.select("doc_id", "line", F.explode(keys).alias("key")).select("key.*", "doc_id", "line")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of each line that matches an earlier one:
     one with a smaller ``doc_id``, or higher up in the same document."""
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.where(F.col("doc_id").isNotNull())
-    lines = (
-        texts.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "content"))
-        .select("doc_id", "line", let(_hashes(F.col("content")), lambda h: F.when(
-            F.size(h) >= LEAST_WORDS,
-            F.struct(F.xxhash64(h).alias("k1"), F.xxhash64(h, F.lit(1)).alias("k2"), half_keys(h).alias("halves")),
-        )).alias("l"))
-        .where(F.col("l").isNotNull())
-        .select("doc_id", "line", "l.*")
+    place, h = F.struct("doc_id", "line"), F.col("h")
+    identity = [F.xxhash64(h).alias("k1"), F.xxhash64(h, F.lit(1)).alias("k2")]
+    lines = materialize(_long_lines(docs).select("doc_id", "line", *identity, half_keys(h).alias("halves")))
+
+    # An exact copy of a line goes whenever it isn't the first.
+    firsts = materialize(
+        lines.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    lines = materialize(lines)
-    place = F.struct("doc_id", "line")
-    distinct = materialize(
-        lines.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
+    copies = lines.select("doc_id", "line", "k1", "k2").join(firsts, ["k1", "k2"]).where(place > F.col("first"))
+
+    # The first goes if it matches an earlier line but for a word.
+    shared = (
+        lines.select("k1", F.explode("halves").alias("half"))
+        .groupBy("half").agg(F.min("k1").alias("low"), F.max("k1").alias("high")).where("low != high")
     )
-    halves = distinct.select("k1", F.explode("halves").alias("half"))
-    busy = halves.groupBy("half").agg(F.min("k1").alias("low"), F.max("k1").alias("high")).where("low != high").select("half")
-    emitting = halves.join(busy, "half", "left_semi").select("k1").distinct()
-    wanted = (
-        distinct.join(emitting, "k1", "left_semi")
-        .groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line").alias("wanted"))
+    last = F.col("half").bitwiseAND(F.lit(1)) == 1
+    emitting = materialize(
+        _maybe_in(_long_lines(docs).select("*", F.explode(half_keys(h)).alias("half")), "half", _bitmap(shared, "half"))
+        .groupBy(*identity).agg(F.min(place).alias("first"), F.first("h").alias("h"), F.bool_or(~last).alias("same_start"), F.bool_or(last).alias("same_end"))
+        .select("k1", "k2", "first.*", "h", "same_start", "same_end")
     )
-    chosen = texts.select("doc_id", F.split(text, "\n").alias("content")).join(wanted, "doc_id")
-    keys = chosen.select("doc_id", "content", F.explode("wanted").alias("line")).select(
-        "doc_id", "line", F.explode(deletion_keys(_hashes(F.col("content")[F.col("line")]))).alias("key")
+    keys = deletion_keys(emitting)
+    shared_keys = keys.groupBy("x").agg(F.count("*").alias("n")).where("n > 1")
+    whole = F.col("whole")
+    keys = materialize(
+        _maybe_in(keys, "x", _bitmap(shared_keys, "x"))
+        .withColumn("whole", F.col("gap") == WHOLE)
+        .withColumn("gap", F.explode(F.array_distinct(F.array("gap", F.lit(WHOLE)))))
     )
-    keys = materialize(keys.select("key.*", "doc_id", "line"))
-    groups = keys.groupBy("x", "y").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    near = keys.join(groups.where("earliest != latest"), ["x", "y"]).where(place > F.col("earliest")).select("doc_id", "line").distinct()
-    # An exact copy of a line goes whenever it isn't the first; the first goes if it matches an earlier line.
-    copies = lines.join(distinct.select("k1", "k2", "first"), ["k1", "k2"]).where(place > F.col("first"))
-    return copies.select("doc_id", "line").unionByName(near).distinct()
+    groups = keys.groupBy("x", "y", "gap").agg(F.min(F.when(whole, place)).alias("whole_line"), F.min(F.when(~whole, place)).alias("part_line"))
+    partner = F.when(whole | (F.col("gap") != WHOLE), F.col("part_line")).otherwise(F.col("whole_line"))
+    near = keys.join(groups, ["x", "y", "gap"]).where(place > partner)
+    return copies.select("doc_id", "line").unionByName(near.select("doc_id", "line")).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -119,8 +155,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(numbers, lambda i: content[i]), "\n")
 
     return (
-        docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("content"))
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(removed, "doc_id", "left")
-        .withColumn("removed", F.coalesce("removed", none))
+        .select("doc_id", F.coalesce("removed", none).alias("removed"), F.split("text", "\n").alias("content"))
         .select("doc_id", F.size("content").cast("long").alias("n_lines"), "removed", kept(F.col("content")).alias("text"))
     )

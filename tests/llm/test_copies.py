@@ -72,20 +72,30 @@ def test_repeated_passages_go_byte_by_byte(spark):
         assert (r["kept"], r["kept_sha256"]) == (kept, hashlib.sha256(kept).hexdigest())
 
 
+def one_edit(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
+    """Whether changing, adding or taking out at most one word turns a into b."""
+    same = [x == y for x, y in zip(a, b)]
+    start = same.index(False) if False in same else len(same)
+    return abs(len(a) - len(b)) <= 1 and (a[start + 1 :] == b[start + 1 :] or a[start + 1 :] == b[start:] or a[start:] == b[start + 1 :])
+
+
 def test_lines_equal_but_for_a_word_go(spark):
-    by_id = texts()
-    found, seen = rows(without_repeated_lines(documents(spark, by_id))), set()
+    by_id = texts() | {
+        100: "one two three four five six\none two three four six five\ntwo three four five six seven",
+        101: "one two three five six\nnine two three four five six\nu a b a c a e\nu a c a b a e",
+    }
+    found, seen = rows(without_repeated_lines(documents(spark, by_id))), []
     for i in sorted(by_id):
         lines, gone = (by_id[i] or "").split("\n"), []
         for n, line in enumerate(lines):
             words = tuple(WORD.findall(line))
             if len(words) >= 5:
-                near = {words} | {words[:k] + words[k + 1 :] for k in range(len(words))}
-                if near & seen:
+                if any(one_edit(words, other) for other in seen):
                     gone.append(n)
-                seen |= near
+                seen.append(words)
         assert found[i]["removed"] == gone
         assert found[i]["text"] == "\n".join(x for n, x in enumerate(lines) if n not in gone)
+    assert (found[100]["removed"], found[101]["removed"]) == ([], [0, 1])
 
 
 def test_empty_tables(spark):
