@@ -354,6 +354,18 @@ def compare_by_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reserved_coverage_by_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cost of the intake sheet under each vendor's best reservations."""
+    t = _t(spark, tables_dir)
+    return instances.reserved_coverage_by_intake(t.intake_sheet(), t.offer_docs(), t.rate_cards())
+
+
+def region_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly prices of the intake sheet's machine pairs in matching regions."""
+    t = _t(spark, tables_dir)
+    return compare.region_price_comparison(t.intake_sheet(), t.offer_docs(), t.rate_cards(), t.location_map())
+
+
 def azure_aws_sku_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed AWS equivalents of Azure VM sizes."""
     t = _t(spark, tables_dir)

@@ -104,12 +104,51 @@ def matches_union(azure_matches: DataFrame, aws_matches: DataFrame) -> DataFrame
     )
 
 
+def region_price_comparison(
+    intake: DataFrame, docs: DataFrame, cards: DataFrame, places: DataFrame
+) -> DataFrame:
+    """Hourly Linux prices of each machine pair of the intake sheet in matching
+    regions, and the cheaper vendor.
+
+    ``places`` maps ``aws_location`` to ``azure_region``. A pair has a row for
+    each place where at least one vendor prices it; a missing price is NULL.
+    Each vendor's prices meet pairs and places by equal keys, and the two
+    results are then put together, so pairs and places are never multiplied.
+    """
+    from ratebook.plans.instances import linux_base_rows
+    from ratebook.plans.meters import hourly_vm_rows, is_regular
+
+    places = places.where(F.col("azure_region").isNotNull()).select("aws_location", "azure_region").distinct()
+    pairs = intake.select("sku_azure", "sku_aws").dropna().distinct()
+    aws = (
+        linux_base_rows(docs)
+        .groupBy(F.col("location").alias("aws_location"), F.col("instance_type").alias("sku_aws"))
+        .agg(F.min("price_per_unit").alias("aws_hourly"))
+    )
+    azure = (
+        hourly_vm_rows(cards)
+        .where(is_regular(F.col("meter_name")) & ~F.col("meter_sub_category").contains("Windows"))
+        .groupBy(F.col("meter_region").alias("azure_region"), F.col("meter_name").alias("sku_azure"))
+        .agg(F.min("price_per_unit").alias("azure_hourly"))
+    )
+    key = ["aws_location", "azure_region", "sku_azure", "sku_aws"]
+    both = (
+        aws.join(places, "aws_location").join(pairs, "sku_aws")
+        .unionByName(azure.join(places, "azure_region").join(pairs, "sku_azure"), allowMissingColumns=True)
+        .groupBy(*key).agg(F.max("aws_hourly").alias("aws_hourly"), F.max("azure_hourly").alias("azure_hourly"))
+    )
+    difference = F.col("difference")
+    return both.withColumn("difference", F.col("aws_hourly") - F.col("azure_hourly")).withColumn(
+        "cheaper_vendor", F.when(difference > 0, "Azure").when(difference < 0, "AWS").when(difference == 0, "tie")
+    )
+
+
 def azure_aws_sku_matching(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """Propose AWS equivalents for Azure VM sizes.
 
     An Azure VM name such as ``D4s v3`` carries its vCPU count (4) after the
     series letters. For each active USD hourly Azure meter name (at its
-    cheapest region) the match is the current shared Linux AWS instance type
+    cheapest region; Spot and Low Priority have no AWS counterpart here) the match is the current shared Linux AWS instance type
     (at its cheapest location) with the same vCPU count whose hourly price is
     nearest in ratio. Both sides are reduced to one row per name first; the
     nearest neighbour is then found by sorting both sides together per vCPU
@@ -117,13 +156,13 @@ def azure_aws_sku_matching(docs: DataFrame, cards: DataFrame) -> DataFrame:
     row, so no pairs are enumerated.
     """
     from ratebook.plans.instances import linux_base_rows, price_per_vcpu_memory
-    from ratebook.plans.meters import azure_vm_cheapest_region
+    from ratebook.plans.meters import azure_vm_cheapest_region, is_regular
 
     azure = azure_vm_cheapest_region(cards).select(
         "meter_name",
         F.col("min_rate").cast("double").alias("price"),
         F.regexp_extract("meter_name", r"^[A-Za-z]+([0-9]+)", 1).alias("vcpu_text"),
-    ).where(F.col("vcpu_text") != "")
+    ).where((F.col("vcpu_text") != "") & is_regular(F.col("meter_name")))
     azure = azure.select("meter_name", "price", F.col("vcpu_text").cast("int").alias("vcpu"))
     sizes = (
         price_per_vcpu_memory(docs)

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.functions.pricing import HOURS_PER_YEAR
 from ratebook.functions.text import gib_amount, whole_number_int
 from ratebook.operators.offers import rates_flat
-from ratebook.plans.catalogs import latest_compute_rows, latest_database_rows
+from ratebook.plans.catalogs import azure_compute_rows, compute_catalog_rows, latest_compute_rows, latest_database_rows
 
 SIZE_ATTRIBUTES = (
     ("vcpu", "vcpu_text"),
@@ -158,6 +159,38 @@ def reserved_savings(docs: DataFrame) -> DataFrame:
     )
 
 
+def reserved_coverage_by_intake(intake: DataFrame, docs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Yearly cost of the intake sheet under each vendor's best reservation, per
+    migration strategy and lease, and how many of its rows a reservation covers.
+
+    Machine names match exactly. Each strategy has a row per vendor and lease
+    even if nothing is covered. The sheet is reduced to one row per strategy
+    and name before it meets the prices.
+    """
+    current = _latest_docs(docs.where(F.col("offerCode") == "AmazonEC2"))
+    machines = compute_catalog_rows(current).select("version", "sku", "instance_type").distinct()
+    aws = reserved_savings(current).join(machines, ["version", "sku"]).select(
+        F.lit("AWS").alias("vendor"), F.col("lease_contract_length").alias("lease"),
+        F.col("instance_type").alias("name"), (F.col("effective_hourly") * HOURS_PER_YEAR).alias("price"),
+    )
+    estimates = F.explode(F.create_map(F.lit("1yr"), "one_year_reservation", F.lit("3yr"), "three_year_reservation"))
+    azure = azure_compute_rows(cards).where(F.col("currency") == "USD").select(
+        F.lit("Azure").alias("vendor"), F.col("meter_name").alias("name"), estimates.alias("lease", "price")
+    )
+    best = aws.unionByName(azure).where(F.col("price") > 0).groupBy("vendor", "lease", "name").agg(F.min("price").alias("price"))
+    asked = (
+        intake.select("infra_disposition", F.explode(F.create_map(F.lit("AWS"), "sku_aws", F.lit("Azure"), "sku_azure")).alias("vendor", "name"))
+        .groupBy("infra_disposition", "vendor", "name").agg(F.count("*").alias("n"))
+        .withColumn("lease", F.explode(F.array(*map(F.lit, LEASE_YEARS))))
+    )
+    n, price = F.col("n"), F.col("price")
+    return asked.join(best, ["vendor", "lease", "name"], "left").groupBy("infra_disposition", "vendor", "lease").agg(
+        F.sum(n).alias("intake_rows"),
+        F.sum(F.when(price.isNotNull(), n).otherwise(0)).alias("covered_rows"),
+        F.coalesce(F.sum(n * price), F.lit(0.0)).alias("yearly_cost"),
+    )
+
+
 def reservation_recommendation(docs: DataFrame, intake: DataFrame) -> DataFrame:
     """For each instance type the intake sheet asks for, the cheapest reserved
     option per location, against on-demand."""

@@ -3,7 +3,10 @@ discounts, repeated meters and per-category profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.meters import meters_explode, meters_flat
@@ -13,10 +16,9 @@ from ratebook.plans.catalogs import azure_compute_rows
 VM_VARIANTS = ((" Spot", "Spot"), (" Low Priority", "Low Priority"))
 
 
-def azure_vm_cheapest_region(cards: DataFrame) -> DataFrame:
-    """For each VM meter name, the cheapest region by hourly base rate (USD,
-    active meters) and how many regions offer it."""
-    rows = azure_compute_rows(cards).where(
+def hourly_vm_rows(cards: DataFrame) -> DataFrame:
+    """Active VM meters priced by the hour in USD in a named region."""
+    return azure_compute_rows(cards).where(
         (F.col("currency") == "USD")
         & (F.col("meter_status") == "Active")
         & (F.col("unit") == "1 Hour")
@@ -24,7 +26,17 @@ def azure_vm_cheapest_region(cards: DataFrame) -> DataFrame:
         & (F.col("meter_region") != "")
         & (F.col("price_per_unit") > 0)
     )
-    return rows.groupBy("meter_name").agg(
+
+
+def is_regular(meter_name: Column) -> Column:
+    """Whether a VM runs until it is stopped; Spot and Low Priority ones may not."""
+    return ~reduce(or_, (meter_name.endswith(suffix) for suffix, _ in VM_VARIANTS))
+
+
+def azure_vm_cheapest_region(cards: DataFrame) -> DataFrame:
+    """For each VM meter name, the cheapest region by hourly base rate (USD,
+    active meters) and how many regions offer it."""
+    return hourly_vm_rows(cards).groupBy("meter_name").agg(
         F.min_by("meter_region", F.struct("price_per_unit", "meter_region")).alias(
             "cheapest_region"
         ),

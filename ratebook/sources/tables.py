@@ -99,3 +99,7 @@ class Tables:
 
     def intake_sheet(self) -> DataFrame:
         return intake_table(self.spark, self.path("intake_sheet"))
+
+    def location_map(self) -> DataFrame:
+        """AWS locations with the Azure region to compare each with."""
+        return self.spark.read.schema("aws_location string, azure_region string").parquet(self.path("location_map"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("offer_index", "offer_docs", "rate_cards", "intake_sheet")
+INPUT_TABLES = ("offer_index", "offer_docs", "rate_cards", "intake_sheet", "location_map")
 
 
 def data_root() -> str:
