@@ -117,8 +117,11 @@ def price_changes_between_versions(spark: SparkSession, tables_dir: str) -> Data
 
 
 def rate_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs of consecutive versions over which a rate kept its price."""
-    return history.rate_history_scd2(_t(spark, tables_dir).offer_docs())
+    """Runs of consecutive versions over which a rate kept its price, from a
+    stored history that every version is merged into."""
+    from ratebook.plans import store
+
+    return store.rebuild_price_history(spark, _t(spark, tables_dir).offer_docs())
 
 
 def rate_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

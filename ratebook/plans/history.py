@@ -113,6 +113,72 @@ def rate_history_scd2(docs: DataFrame) -> DataFrame:
     )
 
 
+def extend_runs(runs: DataFrame | None, rates: DataFrame, versions: DataFrame) -> DataFrame:
+    """Stored price runs with the prices of further versions merged in.
+
+    ``runs`` has the rate key, ``valid_from_version``, ``valid_to_version``,
+    ``versions`` and ``price_per_unit``; ``rates`` one row per rate key and
+    version; ``versions`` per offer all its versions in order and those
+    ``added`` now. A stored run is cut where an added version falls inside it,
+    since the rate may be missing there. Pieces and new prices that follow each
+    other with the same price then form one run. A price delivered again for a
+    version that a run covers already is left out.
+    """
+
+    def ordinal(version: Column | str) -> Column:
+        return F.array_position("versions", F.col(version) if isinstance(version, str) else version)
+
+    pieces = rates.join(versions, "offer_code").select(
+        *RATE_KEY5, "price_per_unit", F.col("version").alias("from"), F.col("version").alias("to"),
+        ordinal("version").alias("start"), ordinal("version").alias("end"), F.lit(1).alias("delivery"),
+    )
+    if runs is not None:
+        placed = runs.drop("versions").join(versions, "offer_code").select(
+            *RATE_KEY5, "price_per_unit", "versions",
+            ordinal("valid_from_version").alias("first"), ordinal("valid_to_version").alias("last"),
+            F.array_sort(F.transform("added", ordinal)).alias("added"),
+        )
+        cuts = F.filter("added", lambda at: (at > F.col("first")) & (at < F.col("last")))
+        spans = F.arrays_zip(
+            F.concat(F.array("first"), F.transform(cuts, lambda at: at + 1)).alias("start"),
+            F.concat(F.transform(cuts, lambda at: at - 1), F.array("last")).alias("end"),
+        )
+        kept = placed.select(*RATE_KEY5, "price_per_unit", "versions", F.inline(spans).alias("start", "end"))
+        pieces = pieces.unionByName(kept.where(F.col("start") <= F.col("end")).select(
+            *RATE_KEY5, "price_per_unit",
+            F.element_at("versions", F.col("start").cast("int")).alias("from"),
+            F.element_at("versions", F.col("end").cast("int")).alias("to"),
+            "start", "end", F.lit(0).alias("delivery"),
+        ))
+    by_key = Window.partitionBy(*RATE_KEY5)
+    covered = F.max("end").over(
+        by_key.orderBy("start", F.desc("end"), "delivery").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    pieces = pieces.withColumn("covered", covered).where(F.col("covered").isNull() | (F.col("end") > F.col("covered")))
+    in_order = by_key.orderBy("start")
+    begins = (
+        F.col("covered").isNull() | (F.col("start") != F.col("covered") + 1)
+        | ~F.lag("price_per_unit").over(in_order).eqNullSafe(F.col("price_per_unit"))
+    )
+    numbered = pieces.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    return numbered.groupBy(*RATE_KEY5, "run").agg(
+        F.min("from").alias("valid_from_version"),
+        F.max("to").alias("valid_to_version"),
+        F.sum(F.col("end") - F.col("start") + 1).alias("versions"),
+        F.first("price_per_unit").alias("price_per_unit"),
+    ).drop("run")
+
+
+def mark_current(runs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Price runs with ``is_current``: whether the offer's greatest version is in
+    the run. ``versions`` has each offer's versions in order."""
+    latest = versions.select("offer_code", F.element_at("versions", -1).alias("latest_version"))
+    return runs.join(latest, "offer_code").select(
+        *RATE_KEY5, "valid_from_version", "valid_to_version", "versions", "price_per_unit",
+        (F.col("valid_to_version") == F.col("latest_version")).alias("is_current"),
+    )
+
+
 CURRENT_COLUMNS = (
     *RATE_KEY5, "price_per_unit", "unit", "effective_date", "first_version", "last_version",
     "active",

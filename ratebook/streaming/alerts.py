@@ -5,7 +5,7 @@ same rate key's price in the offer's previous version, or whose old price was
 zero. Versions may arrive late, so the stream keeps every (rate key, version,
 price) seen plus each version's publication time, and emits an alert only
 once both versions of its pair are settled: published no later than the
-newest publication seen minus ``lateness``. :func:`flush_alerts` settles
+offer's newest publication minus ``lateness``. :func:`flush_alerts` settles
 everything when a stream is drained. Alerts already in the sink are never
 written again, and none is withdrawn.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from ratebook.functions.pricing import iso_timestamp
 from ratebook.operators.offers import rates_flat
 from ratebook.plans.history import RATE_KEY5
-from ratebook.plans.store import SnapshotStore
+from ratebook.plans.store import SliceStore
 
 ALERT_COLUMNS = (
     *RATE_KEY5, "version", "previous_version", "old_price", "new_price", "change_ratio",
@@ -30,7 +30,7 @@ ALERT_COLUMNS = (
 ALERT_KEY = (*RATE_KEY5, "previous_version", "version")
 
 
-class AlertState(SnapshotStore):
+class AlertState(SliceStore):
     """Rates and versions seen so far, and the alert sink in ``<path>/alerts``."""
 
     def alerts(self) -> DataFrame | None:
@@ -39,37 +39,39 @@ class AlertState(SnapshotStore):
         except AnalysisException:
             return None
 
-    def absorb(self, docs: DataFrame, seq: int) -> tuple[DataFrame, DataFrame]:
-        """State of snapshot ``seq`` united with a batch of shards."""
+    def merge_docs(self, docs: DataFrame, label: str) -> set[int]:
+        """Unite a batch of shards with what is stored of the same offers; returns
+        the slices that changed."""
+        slices = self.touched(docs, "offerCode")
         rates = rates_flat(docs).select(*RATE_KEY5, "version", "price_per_unit")
         versions = docs.groupBy(F.col("offerCode").alias("offer_code"), "version").agg(
             F.max(iso_timestamp(F.col("publicationDate"))).alias("publication_date")
         )
-        if seq > 0:
-            rates = self.read("rates", seq).unionByName(rates)
-            versions = self.read("versions", seq).unionByName(versions)
-        rates = rates.dropDuplicates([*RATE_KEY5, "version"])
-        versions = versions.groupBy("offer_code", "version").agg(
-            F.max("publication_date").alias("publication_date")
+        self.commit(
+            label,
+            {
+                "rates": self.with_stored("rates", rates, slices).dropDuplicates([*RATE_KEY5, "version"]),
+                "versions": self.with_stored("versions", versions, slices)
+                .groupBy("offer_code", "version").agg(F.max("publication_date").alias("publication_date")),
+            },
+            "offer_code", slices,
         )
-        return rates, versions
+        return slices
 
 
 def settled_changes(
     rates: DataFrame, versions: DataFrame, threshold: float, lateness: dt.timedelta | None
 ) -> DataFrame:
-    """Alerts whose two versions are both settled. ``lateness=None`` settles all."""
+    """Alerts whose two versions are both settled: at least ``lateness`` older than
+    their offer's newest version. ``lateness=None`` settles all."""
     by_offer = Window.partitionBy("offer_code").orderBy("version")
     ordered = versions.withColumn("previous_version", F.lag("version").over(by_offer))
     if lateness is None:
         ordered = ordered.withColumn("settled", F.lit(True))
     else:
-        newest = versions.agg(F.max("publication_date")).collect()[0][0]
-        if newest is None:
-            ordered = ordered.withColumn("settled", F.lit(False))
-        else:
-            cutoff = F.lit(newest - lateness).cast("timestamp")
-            ordered = ordered.withColumn("settled", F.col("publication_date") <= cutoff)
+        newest = F.max("publication_date").over(Window.partitionBy("offer_code"))
+        settled = F.col("publication_date") <= newest - F.lit(lateness)
+        ordered = ordered.withColumn("settled", F.coalesce(settled, F.lit(False)))
     prev_settled = F.lag("settled").over(by_offer)
     pairs = ordered.withColumn("pair_settled", F.col("settled") & F.coalesce(prev_settled, F.lit(False)))
     w = Window.partitionBy(*RATE_KEY5).orderBy("version")
@@ -112,26 +114,23 @@ def start_price_alerts(
     lateness: dt.timedelta | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the alert stream over offer shards. Each batch writes its new
-    state as a snapshot, appends the alerts computed from that snapshot
-    (skipping any already in the sink), and only then records the batch, so a
-    replay after a stop repeats no alert.
+    """Start the alert stream over offer shards. Each batch is merged into the
+    stored prices of its offers; alerts already in the sink are skipped, so a
+    replay after a stop repeats none.
 
     A version may always arrive between two others and change which prices
     follow each other. By default every alert is therefore held until
     ``flush_alerts`` is called on the drained stream. With ``lateness``, alerts
-    go out once both versions are that much older than the newest one; a
+    go out once both versions are that much older than their offer's newest; a
     version that arrives later than that can make them wrong."""
 
+    state = AlertState(shards.sparkSession, state_path)
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        state = AlertState(batch.sparkSession, state_path)
-        seq = state.latest_seq()
-        rates, versions = state.absorb(batch, seq)
-        state.write_snapshot(seq + 1, {"rates": rates, "versions": versions})
-        stored_rates, stored_versions = state.read("rates", seq + 1), state.read("versions", seq + 1)
-        if lateness is not None:
-            _emit(state, settled_changes(stored_rates, stored_versions, threshold, lateness))
-        state.record(f"batch-{epoch_id}", seq + 1)
+        slices = state.merge_docs(batch, f"batch-{epoch_id}")
+        rates, versions = state.read("rates", slices), state.read("versions", slices)
+        if lateness is not None and rates is not None:
+            _emit(state, settled_changes(rates, versions, threshold, lateness))
 
     writer = shards.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_location
