@@ -9,8 +9,11 @@ arguments, or make a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.operators.audit import Audit
 from ratebook.plans import (
     catalogs,
     compare,
@@ -23,6 +26,7 @@ from ratebook.plans import (
     profiles,
 )
 from ratebook.session import scratch_folder
+from ratebook.sources.files import csv_scan
 from ratebook.sources.tables import Tables
 
 
@@ -32,10 +36,26 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 # --- Catalogs -----------------------------------------------------------------
 
+#: Who the jobs name in the audit columns of the catalogs they store.
+AUDIT = Audit(created_by="ratebook", updated_by="ratebook", created_on=dt.datetime(2026, 1, 1))
+
+
+def _published(catalog: DataFrame, name: str) -> DataFrame:
+    """The catalog, after storing it with audit columns as CSV in a fresh folder."""
+    exports.publish_catalog(catalog, AUDIT, scratch_folder(catalog.sparkSession, name))
+    return catalog
+
+
+def _stored(catalog: DataFrame, name: str) -> DataFrame:
+    """The catalog as read back from its CSV folder."""
+    path = scratch_folder(catalog.sparkSession, name)
+    stamped = exports.publish_catalog(catalog, AUDIT, path)
+    return csv_scan(catalog.sparkSession, path, stamped.schema)
+
 
 def aws_compute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly on-demand price list of EC2 compute instances (8,760 hours a year)."""
-    return catalogs.aws_compute_catalog(_t(spark, tables_dir).offer_docs())
+    return _published(catalogs.aws_compute_catalog(_t(spark, tables_dir).offer_docs()), "aws-compute-catalog")
 
 
 def aws_compute_catalog_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,22 +67,22 @@ def aws_compute_catalog_as_written(spark: SparkSession, tables_dir: str) -> Data
 
 def aws_block_storage_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-demand price list of EC2 block-storage volumes."""
-    return catalogs.aws_block_storage_catalog(_t(spark, tables_dir).offer_docs())
+    return _published(catalogs.aws_block_storage_catalog(_t(spark, tables_dir).offer_docs()), "aws-block-storage-catalog")
 
 
 def aws_database_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reserved and on-demand price list of managed-database products."""
-    return catalogs.aws_database_catalog(_t(spark, tables_dir).offer_docs())
+    return _published(catalogs.aws_database_catalog(_t(spark, tables_dir).offer_docs()), "aws-database-catalog")
 
 
 def aws_object_storage_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tiered on-demand price list of object storage, requests, transfer and fees."""
-    return catalogs.aws_object_storage_catalog(_t(spark, tables_dir).offer_docs())
+    return _published(catalogs.aws_object_storage_catalog(_t(spark, tables_dir).offer_docs()), "aws-object-storage-catalog")
 
 
 def azure_compute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Azure VM meters with yearly and reservation estimates."""
-    return catalogs.azure_compute_catalog(_t(spark, tables_dir).rate_cards())
+    return _published(catalogs.azure_compute_catalog(_t(spark, tables_dir).rate_cards()), "azure-compute-catalog")
 
 
 def azure_compute_catalog_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +92,7 @@ def azure_compute_catalog_as_written(spark: SparkSession, tables_dir: str) -> Da
 
 def azure_storage_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Azure meter with its base rate."""
-    return catalogs.azure_storage_catalog(_t(spark, tables_dir).rate_cards())
+    return _published(catalogs.azure_storage_catalog(_t(spark, tables_dir).rate_cards()), "azure-storage-catalog")
 
 
 def azure_storage_catalog_zipped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,11 +368,12 @@ def compare_by_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_by_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The legacy ordinal-paired comparison for type a1.2xlarge."""
+    """The legacy ordinal-paired comparison of the stored compute catalogs, for
+    type a1.2xlarge."""
     t = _t(spark, tables_dir)
     return compare.compare_by_ordinal(
-        catalogs.aws_compute_catalog(t.offer_docs()),
-        catalogs.azure_compute_catalog(t.rate_cards()),
+        _stored(catalogs.aws_compute_catalog(t.offer_docs()), "aws-compute-catalog"),
+        _stored(catalogs.azure_compute_catalog(t.rate_cards()), "azure-compute-catalog"),
         t.intake_sheet(),
     )
 
@@ -414,8 +435,7 @@ def catalog_jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty rows of the compute catalog by price_id."""
-    catalog = catalogs.aws_compute_catalog(_t(spark, tables_dir).offer_docs())
-    return exports.catalog_preview(catalog).select(*exports.PREVIEW_COLUMNS)
+    return exports.catalog_preview(_t(spark, tables_dir).offer_docs()).select(*exports.PREVIEW_COLUMNS)
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,23 +114,6 @@ def term_rows(
     )
 
 
-def ondemand_terms_explode(docs: DataFrame, offer_codes: Iterable[str] | None = None) -> DataFrame:
-    """On-demand terms, one row per term."""
-    return term_rows(docs, offer_codes, ["OnDemand"])
-
-
-def reserved_terms_explode(docs: DataFrame, offer_codes: Iterable[str] | None = None) -> DataFrame:
-    """Reserved terms, one row per term."""
-    return term_rows(docs, offer_codes, ["Reserved"])
-
-
-def terms_union(reserved: DataFrame, ondemand: DataFrame) -> DataFrame:
-    """Reserved and on-demand term rows stacked, duplicates kept. (Exploding
-    the term-type map once, as :func:`term_rows` does, gives the same rows in
-    one scan.)"""
-    return reserved.unionByName(ondemand)
-
-
 def term_attributes_expand(terms: DataFrame) -> DataFrame:
     """Lift lease length, offering class and purchase option to columns; NULL
     when absent (always for on-demand terms)."""

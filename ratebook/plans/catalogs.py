@@ -25,7 +25,6 @@ from ratebook.functions.pricing import (
     yearly_price,
 )
 from ratebook.functions.text import strip_whitespace
-from ratebook.operators.audit import Audit, audit_stamp
 from ratebook.operators.ids import row_id_ordered, row_id_unordered
 from ratebook.operators.meters import meter_project, meters_explode, meters_flat
 from ratebook.operators.offers import products_flat, rates_flat, rates_products_join
@@ -258,18 +257,14 @@ def latest_database_rows(docs: DataFrame) -> DataFrame:
     return database_catalog_rows(at_version(docs, latest))
 
 
-def _finish(
-    rows: DataFrame, order_by: Sequence[str], columns: Sequence[str], audit: Audit | None
-) -> DataFrame:
-    numbered = row_id_ordered(rows, order_by).select(*columns)
-    return audit_stamp(numbered, audit) if audit is not None else numbered
+def _finish(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return row_id_ordered(rows, order_by).select(*columns)
 
 
 def aws_compute_catalog(
     docs: DataFrame,
     periods: int = HOURS_PER_YEAR,
     exact_family: bool = False,
-    audit: Audit | None = None,
 ) -> DataFrame:
     """On-demand EC2 compute-instance prices with a yearly cost.
 
@@ -279,28 +274,28 @@ def aws_compute_catalog(
     365. The unit stays beside the result because nothing checks it.
     """
     rows = compute_catalog_rows(docs, periods, exact_family)
-    return _finish(rows, COMPUTE.order_by, COMPUTE.columns, audit)
+    return _finish(rows, COMPUTE.order_by, COMPUTE.columns)
 
 
-def aws_block_storage_catalog(docs: DataFrame, audit: Audit | None = None) -> DataFrame:
+def aws_block_storage_catalog(docs: DataFrame) -> DataFrame:
     """On-demand prices of EC2 block-storage volumes per location and volume type."""
     rows = aws_catalog_rows(docs, BLOCK_STORAGE)
-    return _finish(rows, BLOCK_STORAGE.order_by, BLOCK_STORAGE.columns, audit)
+    return _finish(rows, BLOCK_STORAGE.order_by, BLOCK_STORAGE.columns)
 
 
-def aws_database_catalog(docs: DataFrame, audit: Audit | None = None) -> DataFrame:
+def aws_database_catalog(docs: DataFrame) -> DataFrame:
     """Reserved and on-demand prices of every managed-database product, with
     lease length, offering class and purchase option (NULL for on-demand)."""
     rows = aws_catalog_rows(docs, DATABASE)
-    return _finish(rows, DATABASE.order_by, DATABASE.columns, audit)
+    return _finish(rows, DATABASE.order_by, DATABASE.columns)
 
 
-def aws_object_storage_catalog(docs: DataFrame, audit: Audit | None = None) -> DataFrame:
+def aws_object_storage_catalog(docs: DataFrame) -> DataFrame:
     """Tiered on-demand prices of object storage, requests, transfer and fees,
     with usage ranges (a NULL end is unbounded). Rows come out in price_id
     order, so files written from it keep that order."""
     rows = aws_catalog_rows(docs, OBJECT_STORAGE)
-    return _finish(rows, OBJECT_STORAGE.order_by, OBJECT_STORAGE.columns, audit)
+    return _finish(rows, OBJECT_STORAGE.order_by, OBJECT_STORAGE.columns)
 
 
 AZURE_COLUMNS = (
@@ -315,7 +310,7 @@ VM_CATEGORY = "Virtual Machines"
 
 
 def azure_compute_catalog(
-    cards: DataFrame, category: str | None = VM_CATEGORY, audit: Audit | None = None
+    cards: DataFrame, category: str | None = VM_CATEGORY
 ) -> DataFrame:
     """Azure VM meters with base rate, yearly price and reservation estimates.
 
@@ -325,14 +320,14 @@ def azure_compute_catalog(
     whose category filter was lost, so every meter is annualised.
     """
     rows = azure_compute_rows(cards, category)
-    return _finish(rows, AZURE_ORDER_BY, AZURE_COMPUTE_COLUMNS, audit)
+    return _finish(rows, AZURE_ORDER_BY, AZURE_COMPUTE_COLUMNS)
 
 
 def azure_storage_catalog(
-    cards: DataFrame, category: str | None = None, audit: Audit | None = None
+    cards: DataFrame, category: str | None = None
 ) -> DataFrame:
     """Every Azure meter with its base rate, one row per meter and currency."""
-    return _finish(meters_flat(cards, category), AZURE_ORDER_BY, AZURE_COLUMNS, audit)
+    return _finish(meters_flat(cards, category), AZURE_ORDER_BY, AZURE_COLUMNS)
 
 
 def azure_storage_catalog_zipped(cards: DataFrame) -> DataFrame:
