@@ -189,28 +189,3 @@ def rates_products_join(rates: DataFrame, products: DataFrame) -> DataFrame:
     and splits skewed SKUs otherwise.
     """
     return rates.join(products, ["offer_code", "version", "sku"], "inner")
-
-
-def rates_products_flat(rates: DataFrame, products: DataFrame) -> DataFrame:
-    """The rates-with-products table: rate key, sku, unit, price, range, and the
-    product's family, location and instance type."""
-    prods = attributes_project(
-        products, [("location", "location"), ("instanceType", "instance_type")]
-    ).select("offer_code", "version", "sku", "product_family", "location", "instance_type")
-    joined = rates_products_join(
-        rates.select(
-            *RATE_KEY, "sku", "unit", "price_per_unit", "begin_range", "end_range"
-        ),
-        prods,
-    )
-    return joined.select(
-        *RATE_KEY,
-        "sku",
-        "unit",
-        "price_per_unit",
-        "begin_range",
-        "end_range",
-        "product_family",
-        "location",
-        "instance_type",
-    )
