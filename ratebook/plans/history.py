@@ -43,6 +43,14 @@ def offer_versions(docs: DataFrame) -> DataFrame:
     )
 
 
+def docs_of_versions(docs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The documents of the given (``offer_code``, ``version``) pairs, chosen before
+    anything is unnested. Pass at most a few versions per offer: the pairs are
+    broadcast, so that whole documents are not shuffled."""
+    wanted = versions.select(F.col("offer_code").alias("offerCode"), "version")
+    return docs.join(F.broadcast(wanted), ["offerCode", "version"], "left_semi")
+
+
 def _price_ratio(new: Column, old: Column) -> Column:
     return F.when(old != F.lit(0), new.cast("double") / old.cast("double"))
 
@@ -342,7 +350,9 @@ def family_price_trend(docs: DataFrame) -> DataFrame:
     from ratebook.plans.flat import rates_with_products
 
     bounds = offer_versions(docs).select("offer_code", "first_version", "latest_version").distinct()
-    rows = rates_with_products(docs, term_types=["OnDemand"]).join(bounds, "offer_code")
+    ends = bounds.select("offer_code", F.explode(F.array("first_version", "latest_version")).alias("version"))
+    held = docs_of_versions(docs, ends)
+    rows = rates_with_products(held, term_types=["OnDemand"]).join(bounds, "offer_code")
     key = ["offer_code", "term_key", "rate_code", "currency"]
     first = rows.where(F.col("version") == F.col("first_version")).select(
         *key, F.col("price_per_unit").alias("first_price")
@@ -385,7 +395,7 @@ def price_as_of(docs: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) -> Da
         .groupBy("offer_code")
         .agg(F.max_by("version", F.struct("publication_date", "version")).alias("version"))
     )
-    rates = rates_flat(docs).join(in_force, ["offer_code", "version"], "left_semi")
+    rates = rates_flat(docs_of_versions(docs, in_force))
     return rates.select(
         "offer_code", "term_type", "term_key", "rate_code", "currency", "version",
         "price_per_unit", "unit", "effective_date",
@@ -447,7 +457,7 @@ def current_version_rates(docs: DataFrame, index: DataFrame) -> DataFrame:
     current = current_versions(index).select(
         "offer_code", F.col("current_version").alias("version")
     )
-    rates = rates_flat(docs).join(current, ["offer_code", "version"], "left_semi")
+    rates = rates_flat(docs_of_versions(docs, current))
     return rates.select(
         "offer_code", "version", "term_type", "term_key", "rate_code", "currency", "sku",
         "unit", "price_per_unit",
