@@ -191,6 +191,8 @@ def _block_links(members: DataFrame, length: int, percent: int) -> DataFrame:
             parts, docs = batch["part"].to_pylist(), batch["doc_id"].to_pylist()
             for chunk in chunks(batch["text"]):
                 for row, shingles in enumerate(shingle_sets(chunk, length), chunk.first):
+                    if not len(shingles):  # an empty text under a repeated doc_id links with nothing
+                        continue
                     if keys[row] != key:
                         if len(ids) > 1:
                             yield links()

@@ -39,6 +39,13 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     assert rows(near_copies(documents(spark, texts()))) == whole
 
 
+def test_empty_texts_under_a_repeated_id_leave_its_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts_of = [(1, " ".join(words)), (1, ""), (1, None), (2, " ".join([*words, "end"])), (3, "alone")]
+    found = near_copies(spark.createDataFrame(texts_of, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1), (1, 0, 1), (1, 57, 1), (2, 58, 1), (3, 1, 3)]
+
+
 def test_one_document_of_each_group_stays(spark):
     by_id = {1: "a b c d e f g h", 2: "A b c d e f g h", 3: None, 4: "", 5: "other words stand here now"}
     docs = documents(spark, by_id)
