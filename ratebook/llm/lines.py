@@ -1,6 +1,7 @@
-"""Removing lines that repeat an earlier line but for one word.
+"""Removing lines that repeat an earlier line, exactly or but for one word.
 
-Two lines match if one becomes the other by changing, adding or taking out at
+Exact copies go whatever their length; only lines of LEAST_WORDS words or more
+are also compared but for a word. Two of these match if one becomes the other by changing, adding or taking out at
 most one word. Every line emits hashed keys of its deletion neighbourhood: the
 whole line, and the line without each of its words. Equal keys prove an edit
 distance of at most one if one of them is a whole line, or if both lack the word
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ratebook.llm.words import words
 from ratebook.session import materialize
 
-#: Shorter lines are left alone: in them one word is most of the line.
+#: Shorter lines match only exact copies: in them one word is most of the line.
 LEAST_WORDS = 5
 #: Bits of a bitmap (16 MB) and of each of its rows.
 BITS = 1 << 27
@@ -39,14 +40,14 @@ def half_keys(h: Column) -> Column:
     return F.array_distinct(F.array(*pair(F.floor(F.size(h) / 2).cast("int")), *pair(F.floor((F.size(h) - 1) / 2).cast("int"))))
 
 
-def _long_lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, least_words: int = 1) -> DataFrame:
     """``doc_id``, ``line`` and ``h``, the hashes of its words, of each line long enough."""
     content = F.split(F.coalesce("text", F.lit("")), "\n")
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.posexplode(content).alias("line", "content"))
         .select("doc_id", "line", F.explode(F.array(F.transform(words(F.col("content")), lambda w: F.xxhash64(w)))).alias("h"))
-        .where(F.size("h") >= LEAST_WORDS)
+        .where(F.size("h") >= least_words)
     )
 
 
@@ -107,7 +108,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     one with a smaller ``doc_id``, or higher up in the same document."""
     place, h = F.struct("doc_id", "line"), F.col("h")
     identity = [F.xxhash64(h).alias("k1"), F.xxhash64(h, F.lit(1)).alias("k2")]
-    lines = materialize(_long_lines(docs).select("doc_id", "line", *identity, half_keys(h).alias("halves")))
+    halves = F.when(F.size(h) >= LEAST_WORDS, half_keys(h))
+    lines = materialize(_lines(docs).select("doc_id", "line", *identity, halves.alias("halves")))
 
     # An exact copy of a line goes whenever it isn't the first.
     firsts = materialize(
@@ -122,7 +124,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     last = F.col("half").bitwiseAND(F.lit(1)) == 1
     emitting = materialize(
-        _maybe_in(_long_lines(docs).select("*", F.explode(half_keys(h)).alias("half")), "half", _bitmap(shared, "half"))
+        _maybe_in(_lines(docs, LEAST_WORDS).select("*", F.explode(half_keys(h)).alias("half")), "half", _bitmap(shared, "half"))
         .groupBy(*identity).agg(F.min(place).alias("first"), F.first("h").alias("h"), F.bool_or(~last).alias("same_start"), F.bool_or(last).alias("same_end"))
         .select("k1", "k2", "first.*", "h", "same_start", "same_end")
     )
@@ -144,7 +146,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines``, ``removed`` (numbers of the
     lines taken out, from 0, ascending) and ``text``, what is left.
 
-    Lines of fewer than LEAST_WORDS words always stay; NULL texts are empty.
+    Lines of fewer than LEAST_WORDS words go only as exact copies, lines without
+    words always stay; NULL texts are empty.
     Rows without an id stay whole. Rows that repeat an id share its removed lines.
     """
     removed = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))

@@ -90,19 +90,22 @@ def test_lines_equal_but_for_a_word_go(spark):
     by_id = texts() | {
         100: "one two three four five six\none two three four six five\ntwo three four five six seven",
         101: "one two three five six\nnine two three four five six\nu a b a c a e\nu a c a b a e",
+        102: "Home\nContact us\n\nHome  \n\none two three four",
+        103: "Contact  us\nContact me\none two three four\nHome",
     }
     found, seen = rows(without_repeated_lines(documents(spark, by_id))), []
     for i in sorted(by_id):
         lines, gone = (by_id[i] or "").split("\n"), []
         for n, line in enumerate(lines):
             words = tuple(WORD.findall(line))
-            if len(words) >= 5:
-                if any(one_edit(words, other) for other in seen):
-                    gone.append(n)
+            if words in seen or len(words) >= 5 and any(len(other) >= 5 and one_edit(words, other) for other in seen):
+                gone.append(n)
+            if words:
                 seen.append(words)
         assert found[i]["removed"] == gone
         assert found[i]["text"] == "\n".join(x for n, x in enumerate(lines) if n not in gone)
     assert (found[100]["removed"], found[101]["removed"]) == ([], [0, 1])
+    assert (found[102]["removed"], found[103]["removed"]) == ([3], [0, 2, 3])
 
 
 def test_empty_tables(spark):
