@@ -23,9 +23,11 @@ HEX = re.compile(r"[0-9a-f]+")
 LONG_HEX = re.compile(r"[0-9a-f]{32}")
 KINDS = ("assign", "access", "hex", "guess")
 
-#: A credential word, a separator and the value after it.
+#: A credential word, also at the end of a longer name, and a separator. The value
+#: after it is only looked at, since it may be a credential word itself. "pass" and
+#: "bearer" end ordinary words ("compass"), so inside a name they need ":" or "=".
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?|auth|bearer|login))["']?\x20*(?:[:=]|\x20is\x20|\x20)\x20*["']?([!-~]{8,})"""
+    r"""(?ai:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?|auth|login|(?:pass|bearer)(?:(?<![a-z]pass)(?<![a-z]bearer)|(?=["']?\x20*[:=]))))["']?\x20*(?:[:=]|\x20is\x20|\x20)\x20*(?=["']?([!-~]{8,}))"""
 )
 #: Guesses, as a power of ten, from which a value counts as a secret.
 SECRET_FROM = 12.0
@@ -93,11 +95,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def all_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """``base`` and the hard-to-guess values after credential words that no span of it covers."""
-    added = []
+    added: list[tuple[int, int, int]] = []
     for m in CONTEXT.finditer(text):
         value = m[1].rstrip("\"'.,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
         if len(value) >= 8 and not any(s < end and start < e for s, _, e in base) and guess_cost(value, SECRET_FROM) >= SECRET_FROM:
+            if added and start < added[-1][2]:  # a value that holds a credential word and its value
+                if guess_cost(text[added[-1][0] : m.start()], SECRET_FROM) >= SECRET_FROM:
+                    continue
+                added.pop()
             added.append((start, 3, end))
     return sorted(base + added)
 

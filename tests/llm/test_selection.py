@@ -5,7 +5,7 @@ import random
 from ratebook.llm.decontamination import benchmark_leaks, without_leaks
 from ratebook.llm.quality_model import quality_scores
 from ratebook.llm.quality_rules import quality_verdicts
-from ratebook.llm.secrets import guess_cost, secret_spans
+from ratebook.llm.secrets import all_spans, guess_cost, pattern_spans, secret_spans
 from ratebook.llm.toxicity import toxicity_grades, without_toxic
 from tests.llm.corpus import WORD, documents, prose, rows, texts
 from tests.llm.test_copies import shingles
@@ -99,6 +99,17 @@ def test_secret_spans(spark):
     }
 
 
+def test_values_after_chained_and_prefixed_credential_words():
+    # All credentials here are made up for the test.
+    secret = "Xk9#mQ2$vL7!z"
+    for before in (
+        "login password: ", "DB_PASSWORD=", "dbpassword is ", "MYSQLPASS=", "auth token ", "login password:", "the pass ", "my_secret '",
+    ):
+        text = before + secret
+        assert all_spans(text, pattern_spans(text)) == [(len(before), 3, len(text))], before
+    assert all_spans("a compass southwestwards", []) == []
+
+
 def test_patterns_are_cheaper_to_guess_than_noise():
     assert max(guess_cost("qwertyuiop"), guess_cost("password1987")) < 4 < guess_cost("kV9#tq2!Lm8z")
     assert guess_cost("abcabcabcabc") < guess_cost("abczkqhtbwxr")
