@@ -46,8 +46,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a data folder: the shard and
-    slot of every document kept, once for each time it is in the mix."""
+    """All stages over the ``documents`` table of a data folder: every
+    document kept, with its shard and slot, once for each time it is in the mix."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         path = scratch_folder(spark, name.replace(" ", "-"))

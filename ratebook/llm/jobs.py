@@ -31,7 +31,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """A place for every document in 16 shards of near-equal bytes."""
-    placed = sharding.shard_documents(_table(spark, folder, "documents"))
+    placed = sharding.shard_index(_table(spark, folder, "documents"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),

@@ -23,6 +23,7 @@ from ratebook.session import materialize
 SHARDS = 16
 CRATES_PER_SHARD = 256
 GROUPS_PER_BLOCK = 200_000
+ROWS_PER_STRETCH = 1 << 14
 
 
 class RoomTree:
@@ -116,45 +117,51 @@ def _crated(groups: DataFrame, room: int) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None) -> DataFrame:
-    """A shard for every row: ``doc_id``, ``size`` (UTF-8 bytes plus one),
-    ``text_crc32``, ``shard`` and ``slot`` (position in the shard, without gaps).
+def _in_crates(rows: DataFrame, large: DataFrame, small: DataFrame) -> DataFrame:
+    """``rows`` with their ``crate``. The rows of a large group are dealt out
+    over crates of their own, by document; ``together`` names a group whose
+    crates share a shard."""
+    piece = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("pieces"))
+    own_crate = F.concat_ws("-", F.lit("g"), "k1", "k2", piece.cast("string"))
+    in_large = rows.join(F.broadcast(large), ["k1", "k2"]).withColumn("crate", own_crate).drop("pieces")
+    in_small = rows.join(F.broadcast(large), ["k1", "k2"], "left_anti").join(broadcast_if_small(small), ["k1", "k2"])
+    return in_large.unionByName(in_small.withColumn("together", F.lit(None).cast("string")))
+
+
+def shard_documents(
+    docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None, order: str | None = None
+) -> DataFrame:
+    """The documents, every row with all its columns, plus ``shard`` and
+    ``slot`` (position in the shard, without gaps).
 
     Give ``shards`` for that many shards of near-equal bytes, or ``capacity``
     (with ``shards=None``) for as few shards as best fit finds. Equal texts share
     a shard, unless together they are larger than one: then they fill several.
-    NULL counts as an empty text. Repeated ids are rows of their own.
+    NULL counts as an empty text. Repeated ids are rows of their own. ``order``
+    names a column of whole numbers that the slots of each shard follow.
     """
+    docs = docs.drop("shard", "slot")
     text = F.coalesce("text", F.lit(""))
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("k1"),
-            F.xxhash64(text, F.lit(1)).alias("k2"),
-        )
-    )
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    keyed = [
+        "doc_id", F.xxhash64(text).alias("k1"), F.xxhash64(text, F.lit(1)).alias("k2"),
+        (F.coalesce(F.col(order).cast("long"), F.lit(0)) if order else F.lit(0).cast("long")).alias("at"),
+    ]
+    rows = materialize(docs.select(*keyed, (F.octet_length(text) + 1).cast("long").alias("size")))
+    total, n_rows, low, high = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1)), F.min("at"), F.max("at")).first()
     if shards:
         capacity = -(-total // shards)
     room = max(1, capacity // CRATES_PER_SHARD)
     groups = materialize(rows.groupBy("k1", "k2").agg(F.sum("size").alias("bytes")))
 
-    # At most total / room groups are larger than a crate. Their rows are dealt
-    # out over crates of their own, by document.
-    large = groups.where(F.col("bytes") > room).withColumn("pieces", F.ceil(F.col("bytes") / room))
-    piece = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("pieces"))
-    own_crate = F.concat_ws("-", F.lit("g"), "k1", "k2", piece.cast("string"))
+    # At most total / room groups are larger than a crate.
     group = F.when(F.col("bytes") <= capacity, F.concat_ws("-", "k1", "k2"))
-    in_large = rows.join(F.broadcast(large), ["k1", "k2"]).withColumn("crate", own_crate).withColumn("together", group)
+    large = groups.where(F.col("bytes") > room).select(
+        "k1", "k2", F.ceil(F.col("bytes") / room).alias("pieces"), group.alias("together")
+    )
     small = materialize(_crated(groups.where(F.col("bytes") <= room), room))
-    in_small = rows.join(small, ["k1", "k2"]).withColumn("together", F.lit(None).cast("string"))
-    columns = ["doc_id", "size", "text_crc32", "crate", "together"]
-    crated = materialize(in_large.select(columns).unionByName(in_small.select(columns)))
-
     crates = (
-        crated.groupBy("crate", "together")
+        _in_crates(rows, large, small)
+        .groupBy("crate", "together")
         .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
         .orderBy("crate")
         .collect()
@@ -171,9 +178,28 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, capacity: int
         places.append((c["crate"], shard, filled.get(shard, 0)))
         filled[shard] = filled.get(shard, 0) + c["n"]
     placed = docs.sparkSession.createDataFrame(places, "crate string, shard int, first_slot long")
-    in_crate = F.row_number().over(Window.partitionBy("crate").orderBy("doc_id", "text_crc32", "size"))
-    return (
-        crated.withColumn("number", in_crate)
-        .join(broadcast_if_small(placed), "crate")
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("number") - 1).alias("slot"))
+
+    def in_shards(rows: DataFrame) -> DataFrame:
+        return _in_crates(rows, large, small).join(broadcast_if_small(placed), "crate")
+
+    dealt, part = in_shards(docs.select(F.struct("*").alias("document"), *keyed)), ["crate"]
+    if order and n_rows:
+        # Each shard is numbered in stretches of the order, so no task holds a whole shard.
+        part, width = ["shard", "stretch"], (high - low) // (n_rows // ROWS_PER_STRETCH + 1) + 1
+        stretch = F.floor((F.col("at") - low) / width)
+        earlier = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = in_shards(rows).groupBy("shard", stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("n"))
+        offsets = materialize(sizes.select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_slot")))
+        dealt = dealt.drop("first_slot").withColumn("stretch", stretch).join(broadcast_if_small(offsets), part)
+    number = F.row_number().over(Window.partitionBy(*part).orderBy("at", "doc_id", "k1", "k2"))
+    return dealt.withColumn("slot", F.col("first_slot") + number - 1).select("document.*", "shard", "slot")
+
+
+def shard_index(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None) -> DataFrame:
+    """What lies where, without the texts: ``doc_id``, ``size`` (UTF-8 bytes
+    plus one), ``text_crc32``, ``shard`` and ``slot`` of every row."""
+    text = F.coalesce("text", F.lit(""))
+    return shard_documents(docs, shards, capacity).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slot",
     )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ratebook.llm.mixing import mixed_documents, mixture
-from ratebook.llm.sharding import best_fit_decreasing, shard_documents
+from ratebook.llm.sharding import best_fit_decreasing, shard_documents, shard_index
 from tests.llm.corpus import WORD, documents, rows, texts
 
 
@@ -45,7 +45,7 @@ def test_empty_table(spark):
 
 def test_shards_are_even_and_keep_copies_together(spark):
     by_id = {i: f"text {i % 700} " * (i % 7 + 1) for i in range(900)} | {900: None, 901: ""}
-    found = rows(shard_documents(documents(spark, by_id), 4))
+    found = rows(shard_index(documents(spark, by_id), 4))
     in_shard, slots, groups = Counter(), defaultdict(list), defaultdict(set)
     for i, text in by_id.items():
         data, r = (text or "").encode(), found[i]
@@ -58,8 +58,22 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(len(s) == 1 for s in groups.values())
 
 
+def test_shards_hold_the_whole_documents(spark):
+    own = [(None if i % 5 == 0 else i % 90, None if i == 7 else f"text {i % 80} " * (i % 7), f"s{i}", i * 37 % 101, "x") for i in range(200)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, source string, size long, shard string")
+    for order in (None, "size"):
+        found = shard_documents(docs, 4, order=order)
+        assert found.columns == ["doc_id", "text", "source", "size", "shard", "slot"]
+        found = found.collect()
+        assert Counter(tuple(r)[:4] for r in found) == Counter(r[:4] for r in own)
+        for shard in range(4):
+            inside = sorted((r["slot"], r["size"]) for r in found if r["shard"] == shard)
+            assert [slot for slot, _ in inside] == list(range(len(inside))) and inside
+            assert order is None or [size for _, size in inside] == sorted(size for _, size in inside)
+
+
 def test_a_group_larger_than_a_shard_fills_several(spark):
-    found = rows(shard_documents(documents(spark, {i: "same" if i < 600 else f"t{i}" for i in range(900)}), 4))
+    found = rows(shard_index(documents(spark, {i: "same" if i < 600 else f"t{i}" for i in range(900)}), 4))
     sizes = Counter()
     for r in found.values():
         sizes[r["shard"]] += r["size"]
