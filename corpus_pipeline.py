@@ -3,7 +3,7 @@
 Each stage takes what its predecessor kept: toxic documents go, one document
 of each group of near copies stays, documents that contain benchmark items go,
 the sources are mixed to their target weights, and the result is dealt out over
-shards of near-equal size. Every stage is written as Parquet and read again, so
+shards of near-equal size, in each of which the sources alternate as in the mix. Every stage is written as Parquet and read again, so
 a lost executor costs at most the stage it was working on.
 """
 
@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sharding.shard_documents(docs)
+    return sharding.shard_documents(docs, order="position")
 
 
 STAGES = [

@@ -90,7 +90,7 @@ def _streams(sized: DataFrame, n_docs: int) -> DataFrame:
     sums = spread.groupBy("key", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("key", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size")
+    inside = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size", "s1")
     up_to = inside.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spread.withColumn("number", F.row_number().over(inside))
@@ -101,18 +101,19 @@ def _streams(sized: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def mixture(docs: DataFrame, weight=cyclic_weight) -> DataFrame:
-    """What the mix takes of each document: ``doc_id``, ``size``,
-    ``source_size``, ``target`` (its source's budget) and ``taken``, all in
-    words; ``taken`` counts repeats and is at most MAX_REPEATS times ``size``.
+def _pieces(docs: DataFrame, weight) -> tuple[DataFrame, DataFrame]:
+    """The pieces of documents in the slots of the schedule, and the budgets.
 
-    Every row gets a result. NULL and empty texts have size 0 and nothing is
-    taken of them; a NULL source is a source of its own, the last one; rows
-    that repeat a ``doc_id`` are separate documents. Reruns agree.
-    """
-    sized = materialize(
-        docs.select("doc_id", "source", _key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size"))
-    )
+    A piece has its document's row (``key``, ``bucket``, ``number``), the slot's
+    ``turn``, ``round`` (how often the stream started again), ``first_word`` in
+    the document, ``words``, and ``position``: its place in the whole mix.
+    Documents that no slot takes have one piece or more with 0 words."""
+    text = F.coalesce("text", F.lit(""))
+    same = F.struct("doc_id", _key(F.col("source")), text)
+    sized = materialize(docs.select(
+        "doc_id", "source", _key(F.col("source")).alias("key"), word_count(F.col("text")).alias("size"),
+        F.xxhash64(same).alias("s1"), F.xxhash64(same, F.lit(1)).alias("s2"),
+    ))
     n_docs, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     # Blocks grow with the corpus up to BLOCK_WORDS; beyond that their number grows.
     block = min(BLOCK_WORDS, total // LEAST_BLOCKS + 1)
@@ -136,49 +137,76 @@ def mixture(docs: DataFrame, weight=cyclic_weight) -> DataFrame:
     n_slots = budgets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     bits = max(1, math.ceil(math.log2(n_slots + 1)))
 
-    block_no = F.col("rank") % F.col("blocks")
-    before = F.floor(F.col("rank") / F.col("blocks")) * F.col("source_size") + block_no * block
-    uses = (
-        schedule(budgets, bits)
-        .join(budgets, "key")
-        .select("key", block_no.alias("block"), F.least(F.lit(block), F.col("due") - before).alias("length"))
-        .groupBy("key", "block", "length")
-        .agg(F.count(F.lit(1)).alias("times"))
-        .groupBy("key", "block")
-        .agg(F.collect_list(F.struct("length", "times")).alias("uses"))
+    block_no, round_no = F.col("rank") % F.col("blocks"), F.floor(F.col("rank") / F.col("blocks"))
+    before = round_no * F.col("source_size") + block_no * block
+    uses = schedule(budgets, bits).join(F.broadcast(budgets), "key").select(
+        "key", block_no.alias("block"), "turn", round_no.alias("round"),
+        F.least(F.lit(block), F.col("due") - before).alias("length"),
     )
     last_word = F.greatest(F.col("start"), F.col("end") - 1)
-    pieces = _streams(sized, n_docs).withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(last_word / block)))
-    )
     first = F.greatest(F.col("start") - F.col("block") * block, F.lit(0))
     end = F.least(F.col("end") - F.col("block") * block, F.lit(block))
-    taken = F.aggregate(
-        F.coalesce("uses", F.array().cast("array<struct<length:bigint,times:bigint>>")),
-        F.lit(0).cast("long"),
-        lambda s, u: s + u["times"] * F.greatest(F.lit(0), F.least(u["length"], F.col("piece_end")) - F.col("piece_start")),
+    words = F.when(F.col("length").isNotNull(), F.greatest(F.lit(0), F.least(F.col("length"), end) - first)).otherwise(0)
+    pieces = (
+        _streams(sized, n_docs)
+        .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(last_word / block))))
+        .join(uses, ["key", "block"], "left")
+        .withColumn("first_word", F.col("block") * block + first - F.col("start"))
+        .withColumn("words", words.cast("long"))
+        .withColumn("position", F.col("turn") * block + first)
     )
+    return pieces, budgets
+
+
+def mixed_pieces(docs: DataFrame, weight=cyclic_weight) -> DataFrame:
+    """The mix itself: read by ``position``, the sources alternate so that any
+    stretch is close to their weights. One row per piece of a document in a slot:
+    ``position``, ``turn`` (the slot), ``source``, ``block`` (of the source's
+    stream), ``doc_id``, ``first_word`` (from 0) and ``words``."""
+    pieces, _ = _pieces(docs, weight)
+    return pieces.where("words > 0").select("position", "turn", "source", "block", "doc_id", "first_word", "words")
+
+
+def mixture(docs: DataFrame, weight=cyclic_weight) -> DataFrame:
+    """What the mix takes of each document: ``doc_id``, ``size``,
+    ``source_size``, ``target`` (its source's budget) and ``taken``, all in
+    words; ``taken`` counts repeats and is at most MAX_REPEATS times ``size``.
+
+    Every row gets a result. NULL and empty texts have size 0 and nothing is
+    taken of them; a NULL source is a source of its own, the last one; rows
+    that repeat a ``doc_id`` are separate documents. Reruns agree.
+    """
+    pieces, budgets = _pieces(docs, weight)
     return (
-        pieces.join(uses, ["key", "block"], "left")
-        .withColumn("piece_start", first)
-        .withColumn("piece_end", end)
-        .withColumn("taken", taken)
-        .groupBy("key", "bucket", "number", "doc_id", "size")
-        .agg(F.sum("taken").alias("taken"))
-        .join(budgets.select("key", "source_size", "target"), "key")
+        pieces.groupBy("key", "bucket", "number", "doc_id", "size")
+        .agg(F.sum("words").alias("taken"))
+        .join(F.broadcast(budgets.select("key", "source_size", "target")), "key")
         .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, weight=cyclic_weight) -> DataFrame:
     """The documents in the mix, each as many times as the mix takes it, rounded
-    to whole documents. Documents without words are left out."""
-    shares = mixture(docs).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    copies = shares.where(F.col("size") > 0).select(
-        F.col("doc_id").alias("__mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies")
-    ).where(F.col("__copies") > 0)
+    to whole documents, with ``position``: the place of each copy in the mix, by
+    which the sources alternate. Documents without words are left out."""
+    pieces, _ = _pieces(docs, weight)
+    # A round takes a document once, the last one perhaps a part of it.
+    copies = (
+        pieces.where("words > 0")
+        .groupBy("key", "bucket", "number", "s1", "s2", "size", "round")
+        .agg(F.sum("words").alias("taken"), F.min("position").alias("position"))
+        .where(F.col("taken") * 2 >= F.col("size"))
+        .groupBy("s1", "s2").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    )
+    docs = docs.drop("position")
+    same = F.struct("doc_id", _key(F.col("source")), F.coalesce("text", F.lit("")))
+    # Rows equal in id, source and text share their copies out in turn.
+    equal = Window.partitionBy("s1", "s2")
     return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(copies["__mixed_id"]))
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-        .select(*docs.columns)
+        docs.select(F.struct("*").alias("document"), F.xxhash64(same).alias("s1"), F.xxhash64(same, F.lit(1)).alias("s2"))
+        .withColumns({"twin": F.row_number().over(equal.orderBy("s1")), "twins": F.count(F.lit(1)).over(equal)})
+        .join(copies, ["s1", "s2"])
+        .select("document", "twin", "twins", F.posexplode("positions").alias("i", "position"))
+        .where(F.col("i") % F.col("twins") == F.col("twin") - 1)
+        .select("document.*", "position")
     )

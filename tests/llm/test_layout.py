@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ratebook.llm.mixing import mixed_documents, mixture
+from ratebook.llm.mixing import mixed_documents, mixed_pieces, mixture
 from ratebook.llm.sharding import best_fit_decreasing, shard_documents, shard_index
 from tests.llm.corpus import WORD, documents, rows, texts
 
@@ -35,7 +35,28 @@ def test_mixture_meets_its_budgets(spark):
         assert target[s] == pytest.approx(3 * sizes[s] if s in full else level * w)
         assert abs(taken[s] - target[s]) <= 1
     assert rows(mixture(docs.repartition(5))) == found
-    assert mixed_documents(docs).columns == docs.columns
+    mixed = mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "position"]
+    copies = Counter(r["doc_id"] for r in mixed.collect())
+    assert copies == Counter({i: int(r["taken"] / r["size"] + 0.5) for i, r in found.items() if r["size"]})
+
+
+def test_sources_alternate_through_the_mix(spark):
+    own = [(None if i % 9 == 0 else i % 500, f"w{i % 450} " * 40, "abc"[i % 3], i) for i in range(900)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, source string, extra long")
+    pieces = sorted(mixed_pieces(docs).collect(), key=lambda r: r["position"])
+    share = {"a": 1 / 6, "b": 2 / 6, "c": 3 / 6}
+    for start in range(0, len(pieces) - 2000, 2000):
+        words = Counter()
+        for r in pieces[start : start + 2000]:
+            words[r["source"]] += r["words"]
+        assert all(abs(words[s] / words.total() - share[s]) < 0.02 for s in share)
+    assert len({r["position"] for r in pieces}) == len(pieces)
+    mixed = sorted(mixed_documents(docs).collect(), key=lambda r: r["position"])
+    assert {tuple(r)[:4] for r in mixed} <= set(own) and len({r["position"] for r in mixed}) == len(mixed)
+    for start in range(0, len(mixed) - 200, 200):
+        count = Counter(r["source"] for r in mixed[start : start + 200])
+        assert all(abs(count[s] / 200 - share[s]) < 0.1 for s in share)
 
 
 def test_empty_table(spark):
