@@ -8,7 +8,9 @@ windows mostly share one, so a run of some thirty windows is one row: anchor,
 hash of the bytes it spans, place. A run whose bytes occur earlier as a whole
 goes as a whole. Only runs that share an anchor but not all their bytes, at the
 edges of passages, are sorted: a suffix array with the common prefixes of
-neighbours shows which of their windows are equal.
+neighbours shows which of their windows are equal. A phrase that many texts
+share in different surroundings gives one anchor more runs than a task can sort;
+the windows of such runs are compared by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from ratebook.session import materialize
 
 LENGTH = 100
 GRAM = 32
-#: Bytes that are sorted together; the runs of one anchor always are.
+#: Bytes that are sorted together. The runs of an anchor that has more aren't sorted.
 SORT_BYTES = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -102,9 +104,46 @@ def repeated_windows(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray) -
     return list(zip(ids[own].tolist(), (begin + later[first]).tolist(), (begin + later[last] + LENGTH).tolist(), strict=True))
 
 
-def _partly_repeated(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Repeated stretches among runs (``edges``) that share only their anchor."""
+def by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs (``edges``) of anchors that one task can sort, and the others."""
+    large = materialize(edges.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > SORT_BYTES).select("anchor"))
+    return tuple(edges.join(F.broadcast(large), "anchor", how) for how in ("left_anti", "left_semi"))
+
+
+def _with_runs(docs: DataFrame, edges: DataFrame) -> DataFrame:
     wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted"))
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
+
+def _repeated_by_hash(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Repeated windows among runs (``edges``) that share only their anchor."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
+                sums = prefix_sums(np.frombuffer(text.as_py().encode(), np.uint8))
+                runs = [(r["anchor"], np.arange(r["start"], r["start"] + r["size"] - LENGTH + 1)) for r in wanted.as_py()]
+                at = np.concatenate([starts for _, starts in runs])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat([anchor for anchor, _ in runs], [len(starts) for _, starts in runs])),
+                     pa.array(stretch_hashes(sums, at, at + LENGTH).view(np.int64)),
+                     pa.array(np.full(len(at), doc.as_py(), np.int64)), pa.array(at.astype(np.int64))],
+                    ["anchor", "window", "doc_id", "start"],
+                )
+
+    found = _with_runs(docs, edges).mapInArrow(windows, "anchor long, window long, doc_id long, start long")
+    place = F.struct("doc_id", "start")
+    firsts = materialize(
+        found.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    )
+    return (
+        found.join(broadcast_if_small(firsts), ["anchor", "window"]).where(place > F.col("first"))
+        .select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+    )
+
+
+def _repeated_by_sorting(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Repeated stretches among runs (``edges``) that share only their anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +176,7 @@ def _partly_repeated(docs: DataFrame, edges: DataFrame) -> DataFrame:
         if size:
             yield result()
 
-    pieces = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        cut, "anchor long, doc_id long, start long, piece binary"
-    )
+    pieces = _with_runs(docs, edges).mapInArrow(cut, "anchor long, doc_id long, start long, piece binary")
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc_id long, start long, end long")
 
 
@@ -170,10 +207,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     uneven = met.where("not same").drop("first")
     firsts = uneven.groupBy("anchor", "spanned").agg(F.min("doc_id").alias("first"))
     judged = materialize(uneven.join(firsts, ["anchor", "spanned"]).withColumn("later", later))
+    sortable, others = by_size(judged.where("not later"))
     return (
         met.where("same").select(stretch)
         .unionByName(judged.where("later").select(stretch))
-        .unionByName(_partly_repeated(texts, judged.where("not later")))
+        .unionByName(_repeated_by_sorting(texts, sortable))
+        .unionByName(_repeated_by_hash(texts, others))
         .unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")))
     )
 

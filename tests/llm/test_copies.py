@@ -1,13 +1,15 @@
 """Near-copy links, repeated passages and repeated lines against brute force."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
+import pytest
 
 from ratebook.llm.jaccard import near_copies, one_of_each
 from ratebook.llm.lines import without_repeated_lines
-from ratebook.llm.repeats import LENGTH, without_repeats
+from ratebook.llm.repeats import LENGTH, SORT_BYTES, by_size, without_repeats
 from ratebook.llm.suffixes import suffix_array
 from tests.llm.corpus import WORD, documents, lowered, rows, texts
 
@@ -62,9 +64,23 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
 
 
-def test_repeated_passages_go_byte_by_byte(spark):
-    by_id = texts()
+@pytest.mark.parametrize("sort_bytes", [SORT_BYTES, 600])
+def test_repeated_passages_go_byte_by_byte(spark, monkeypatch, sort_bytes):
+    sorted_runs = []
+
+    def seen_by_size(edges):
+        sorted_runs.append(by_size(edges))
+        return sorted_runs[-1]
+
+    monkeypatch.setattr("ratebook.llm.repeats.SORT_BYTES", sort_bytes)
+    monkeypatch.setattr("ratebook.llm.repeats.by_size", seen_by_size)
+    rng = random.Random(4)
+    phrase = "a phrase of eighty bytes that many texts share, each in its own surroundings ..."
+    by_id = texts() | {200 + i: "".join(rng.choices("abcdef", k=90)) + phrase + "xy"[i % 2] * 25 + str(i) * 20 for i in range(30)}
     found, seen = rows(without_repeats(documents(spark, by_id))), set()
+    [(small, large)] = sorted_runs
+    sizes = [r[1] for r in small.groupBy("anchor").sum("size").collect()]
+    assert max(sizes) <= sort_bytes and (large.count() > 0) == (sort_bytes == 600)
     for i in sorted(by_id):
         data = (by_id[i] or "").encode()
         gone = bytearray(len(data))
