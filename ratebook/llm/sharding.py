@@ -124,7 +124,7 @@ def _in_crates(rows: DataFrame, large: DataFrame, small: DataFrame) -> DataFrame
     piece = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("pieces"))
     own_crate = F.concat_ws("-", F.lit("g"), "k1", "k2", piece.cast("string"))
     in_large = rows.join(F.broadcast(large), ["k1", "k2"]).withColumn("crate", own_crate).drop("pieces")
-    in_small = rows.join(F.broadcast(large), ["k1", "k2"], "left_anti").join(broadcast_if_small(small), ["k1", "k2"])
+    in_small = rows.join(F.broadcast(large), ["k1", "k2"], "left_anti").join(small, ["k1", "k2"])
     return in_large.unionByName(in_small.withColumn("together", F.lit(None).cast("string")))
 
 
