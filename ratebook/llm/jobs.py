@@ -1,12 +1,12 @@
 """Ready-to-run corpus jobs: each takes a session and a data folder with
-``documents``, ``labels`` and ``benchmark`` tables and returns a DataFrame."""
+``documents``, ``labels``, ``benchmark`` and ``embeddings`` tables and returns a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, jaccard, lines, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
+from ratebook.llm import centroids, decontamination, jaccard, lines, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
 from ratebook.sources.tables import table_path
 
 
@@ -66,3 +66,8 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that repeat earlier ones but for a word."""
     return lines.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector, in exact whole numbers."""
+    return centroids.centroid_clusters(_table(spark, folder, "embeddings"))
