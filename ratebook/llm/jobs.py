@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import centroids, decontamination, jaccard, lines, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
+from ratebook.llm import centroids, decontamination, jaccard, language_model, lines, mixing, quality_model, quality_rules, repeats, secrets, sharding, toxicity
 from ratebook.sources.tables import table_path
 
 
@@ -71,3 +71,8 @@ def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding vector, in exact whole numbers."""
     return centroids.centroid_clusters(_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each document; a fifth is held out."""
+    return language_model.language_scores(_table(spark, folder, "documents"))
