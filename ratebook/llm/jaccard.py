@@ -227,7 +227,11 @@ def near_copies(
     bands = classes.select("leader", F.explode("bands").alias("band"))
     firsts = bands.groupBy("band").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
     meetings = bands.join(firsts.where(F.col("first") != F.col("last")), "band").where(F.col("leader") != F.col("first"))
-    blocks = components(meetings.select(F.col("leader").alias("a"), F.col("first").alias("b")))
+    # A class and all firsts that it meets are linked through the least of these:
+    # the same components, with hardly more links than classes.
+    met = meetings.groupBy("leader").agg(F.collect_set("first").alias("firsts")).withColumn("b", F.array_min("firsts"))
+    others = F.transform("firsts", lambda first: F.when(first == F.col("b"), F.col("leader")).otherwise(first))
+    blocks = components(met.select(F.explode(others).alias("a"), "b").distinct())
     sizes = blocks.groupBy(F.col("component").alias("block")).agg(F.count(F.lit(1)).alias("size"))
     placed = (
         blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
