@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.audit import Audit
 from ratebook.plans import (
+    budget,
     catalogs,
     compare,
     exports,
@@ -384,6 +385,24 @@ def reserved_coverage_by_intake(spark: SparkSession, tables_dir: str) -> DataFra
     return instances.reserved_coverage_by_intake(t.intake_sheet(), t.offer_docs(), t.rate_cards())
 
 
+def intake_cost_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly on-demand cost of the intake sheet under each AWS price list."""
+    t = _t(spark, tables_dir)
+    return budget.intake_cost_by_release(t.intake_sheet(), t.offer_docs())
+
+
+def intake_database_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cost of the intake sheet's managed databases, per engine."""
+    t = _t(spark, tables_dir)
+    return budget.intake_database_cost(t.intake_sheet(), t.offer_docs())
+
+
+def intake_location_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations to host the intake sheet's machines in, in order."""
+    t = _t(spark, tables_dir)
+    return budget.intake_location_plan(t.intake_sheet(), t.offer_docs(), t.rate_cards())
+
+
 def region_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly prices of the intake sheet's machine pairs in matching regions."""
     t = _t(spark, tables_dir)

@@ -167,8 +167,7 @@ def azure_aws_sku_matching(docs: DataFrame, cards: DataFrame) -> DataFrame:
     sizes = (
         price_per_vcpu_memory(docs)
         .where(F.col("vcpu").isNotNull())
-        .select("instance_type", "vcpu", "memory_gib")
-        .dropDuplicates(["instance_type"])
+        .groupBy("instance_type").agg(F.min("vcpu").alias("vcpu"), F.min("memory_gib").alias("memory_gib"))
     )
     aws = (
         linux_base_rows(docs)

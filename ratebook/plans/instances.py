@@ -9,6 +9,9 @@ not land whole in one task); windows run only over those reduced tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from ratebook.functions.pricing import HOURS_PER_YEAR
 from ratebook.functions.text import gib_amount, whole_number_int
 from ratebook.operators.offers import rates_flat
 from ratebook.plans.catalogs import azure_compute_rows, compute_catalog_rows, latest_compute_rows, latest_database_rows
+from ratebook.plans.history import docs_of_versions
 
 SIZE_ATTRIBUTES = (
     ("vcpu", "vcpu_text"),
@@ -114,8 +118,7 @@ LEASE_YEARS = {"1yr": 1, "3yr": 3}
 def _latest_docs(docs: DataFrame) -> DataFrame:
     """The documents of each offer's greatest version, chosen by their headers
     before anything is unnested."""
-    latest = docs.groupBy("offerCode").agg(F.max("version").alias("version"))
-    return docs.join(latest, ["offerCode", "version"], "left_semi")
+    return docs_of_versions(docs, docs.groupBy(F.col("offerCode").alias("offer_code")).agg(F.max("version").alias("version")))
 
 
 def reserved_savings(docs: DataFrame) -> DataFrame:
@@ -267,16 +270,18 @@ def tiered_usage_cost(docs: DataFrame, usage: float | str = 100000) -> DataFrame
     )
     quantity = F.greatest(upper - F.col("begin_range"), F.lit(0).cast("decimal(28,10)"))
     # A product of the full types needs more than 38 digits. Whole and fractional
-    # GB are priced apart, each exactly, and only the latter's sum is rounded.
-    price, whole = F.col("price_per_unit").cast("decimal(18,10)"), F.floor(quantity).cast("decimal(18,0)")
-    whole_cost, rest_cost = price * whole, price * (quantity - whole).cast("decimal(10,10)")
+    # amounts are multiplied apart, each exactly, and only the last sum is rounded.
+    price, whole = F.col("price_per_unit"), F.floor(quantity).cast("decimal(18,0)")
+    dollars = F.floor(price).cast("decimal(10,0)")
+    products = (dollars * whole, (price - dollars).cast("decimal(10,10)") * whole, price * (quantity - whole).cast("decimal(10,10)"))
+    cost = reduce(add, (F.sum(p).cast("decimal(35,10)") for p in products))
     qualifies = F.col("unit").isin(list(STORAGE_UNITS)) & F.col("begin_range").isNotNull()
     per_term = rates.groupBy("offer_code", "version", "term_key").agg(
         F.bool_and(F.coalesce(qualifies, F.lit(False))).alias("qualifies"),
         F.first("sku", ignorenulls=True).alias("sku"),
         F.min("unit").alias("unit"),
         F.count(F.lit(1)).alias("tiers"),
-        (F.sum(whole_cost).cast("decimal(36,10)") + F.sum(rest_cost).cast("decimal(36,10)")).alias("cost"),
+        cost.alias("cost"),
     )
     return per_term.where(F.col("qualifies")).select(
         "offer_code", "version", "term_key", "sku", "unit", "tiers",
