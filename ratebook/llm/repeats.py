@@ -110,28 +110,49 @@ def by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(edges.join(F.broadcast(large), "anchor", how) for how in ("left_anti", "left_semi"))
 
 
-def _with_runs(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("wanted"))
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+def _pieces(docs: DataFrame, sortable: DataFrame, others: DataFrame) -> DataFrame:
+    """The bytes of runs that share only their anchor: ``anchor``, ``doc_id``,
+    ``start``, ``piece``, and whether they are to be ``sorted``. The texts are
+    shuffled once for both kinds."""
+    edges = sortable.withColumn("sorted", F.lit(True)).unionByName(others.withColumn("sorted", F.lit(False)))
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "sorted")).alias("wanted"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
+                data, doc_id, rows = text.as_py().encode(), doc.as_py(), wanted.as_py()
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": [r["anchor"] for r in rows], "doc_id": [doc_id] * len(rows),
+                    "start": [r["start"] for r in rows],
+                    "piece": [data[r["start"] : r["start"] + r["size"]] for r in rows],
+                    "sorted": [r["sorted"] for r in rows],
+                })
+
+    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    return materialize(texts.mapInArrow(cut, "anchor long, doc_id long, start long, piece binary, sorted boolean"))
 
 
-def _repeated_by_hash(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Repeated windows among runs (``edges``) that share only their anchor."""
+def _repeated_by_hash(pieces: DataFrame) -> DataFrame:
+    """Repeated windows among pieces of runs, wherever they lie."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
-                sums = prefix_sums(np.frombuffer(text.as_py().encode(), np.uint8))
-                runs = [(r["anchor"], np.arange(r["start"], r["start"] + r["size"] - LENGTH + 1)) for r in wanted.as_py()]
-                at = np.concatenate([starts for _, starts in runs])
+            data = batch["piece"].cast(pa.large_binary())
+            as_text = pa.Array.from_buffers(pa.large_string(), len(data), data.buffers(), offset=data.offset)  # may part characters
+            for chunk in chunks(as_text):
+                sums = prefix_sums(chunk.data)
+                counts = np.diff(chunk.bounds) - LENGTH + 1
+                row = np.repeat(np.arange(len(chunk)), counts)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at, own = chunk.bounds[row] + offset, pa.array(chunk.first + row)
+                starts = batch["start"].take(own).to_numpy(zero_copy_only=False) + offset
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([anchor for anchor, _ in runs], [len(starts) for _, starts in runs])),
-                     pa.array(stretch_hashes(sums, at, at + LENGTH).view(np.int64)),
-                     pa.array(np.full(len(at), doc.as_py(), np.int64)), pa.array(at.astype(np.int64))],
+                    [batch["anchor"].take(own), pa.array(stretch_hashes(sums, at, at + LENGTH).view(np.int64)),
+                     batch["doc_id"].take(own), pa.array(starts)],
                     ["anchor", "window", "doc_id", "start"],
                 )
 
-    found = _with_runs(docs, edges).mapInArrow(windows, "anchor long, window long, doc_id long, start long")
+    found = pieces.mapInArrow(windows, "anchor long, window long, doc_id long, start long")
     place = F.struct("doc_id", "start")
     firsts = materialize(
         found.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -142,19 +163,8 @@ def _repeated_by_hash(docs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_by_sorting(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Repeated stretches among runs (``edges``) that share only their anchor."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
-                data, doc_id = text.as_py().encode(), doc.as_py()
-                rows = wanted.as_py()
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": [r["anchor"] for r in rows], "doc_id": [doc_id] * len(rows),
-                    "start": [r["start"] for r in rows],
-                    "piece": [data[r["start"] : r["start"] + r["size"]] for r in rows],
-                })
+def _repeated_by_sorting(pieces: DataFrame) -> DataFrame:
+    """Repeated stretches among the pieces of each anchor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = ([], [], []), 0, None
@@ -176,7 +186,6 @@ def _repeated_by_sorting(docs: DataFrame, edges: DataFrame) -> DataFrame:
         if size:
             yield result()
 
-    pieces = _with_runs(docs, edges).mapInArrow(cut, "anchor long, doc_id long, start long, piece binary")
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc_id long, start long, end long")
 
 
@@ -207,12 +216,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     uneven = met.where("not same").drop("first")
     firsts = uneven.groupBy("anchor", "spanned").agg(F.min("doc_id").alias("first"))
     judged = materialize(uneven.join(firsts, ["anchor", "spanned"]).withColumn("later", later))
-    sortable, others = by_size(judged.where("not later"))
+    pieces = _pieces(texts, *by_size(judged.where("not later")))
     return (
         met.where("same").select(stretch)
         .unionByName(judged.where("later").select(stretch))
-        .unionByName(_repeated_by_sorting(texts, sortable))
-        .unionByName(_repeated_by_hash(texts, others))
+        .unionByName(_repeated_by_sorting(pieces.where("sorted").drop("sorted")))
+        .unionByName(_repeated_by_hash(pieces.where("not sorted").drop("sorted")))
         .unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")))
     )
 
