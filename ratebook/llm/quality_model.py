@@ -47,7 +47,9 @@ def features(chunk: Chunk) -> np.ndarray:
     sizes = np.diff(begins)
     n_words, text = np.maximum(sizes, 1), np.repeat(np.arange(len(chunk)), sizes)
     salt = mixed(text.astype(np.uint64) + np.uint64(1))
-    pairs = hashes + np.uint64(3) * np.roll(hashes, 1)
+    before = np.roll(hashes, 1)
+    before[begins[:-1][sizes > 0]] = 0  # a text's first word follows nothing
+    pairs = hashes + np.uint64(3) * before
     for runs in (hashes, pairs):
         _, first = np.unique(runs ^ salt, return_index=True)
         columns.append(1 - np.bincount(text[first], minlength=len(chunk)) / n_words)
@@ -85,9 +87,20 @@ class GoodText:
         return [x.T @ back, back.sum(0), hidden.T @ out, out.sum(keepdims=True)]
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> GoodText:
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good text among the unlabelled, from these alone.
+
+    A model that tells the two samples apart gives how many times denser good
+    text is among the good than among the unlabelled: one over the share, for
+    text that no bad text resembles. Half of the good text decides which."""
+    apart = fit(good, unlabelled, None)
+    score = np.clip(np.median(apart.scores(good)), 1e-6, 1 - 1e-6)
+    return float(np.clip((1 - score) / score, 0.01, 0.99))
+
+
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 600) -> GoodText:
     """Minimise the non-negative risk with Adam; ``prior`` is the share of good
-    text among the unlabelled."""
+    text among the unlabelled. Without it, tell the two samples apart."""
     both = np.concatenate([good, unlabelled])
     model = GoodText(both.mean(0), both.std(0) + 1e-3)
     first, second = [np.zeros_like(p) for p in model.parts], [np.zeros_like(p) for p in model.parts]
@@ -99,7 +112,9 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
         as_bad_u = model.gradient(unlabelled, lambda s: s)
         as_bad_g = model.gradient(good, lambda s: s)
         as_good = model.gradient(good, lambda s: s - 1)
-        if bad_loss(unlabelled) - prior * bad_loss(good) >= 0:
+        if prior is None:
+            slopes = [g + u for g, u in zip(as_good, as_bad_u, strict=True)]
+        elif bad_loss(unlabelled) - prior * bad_loss(good) >= 0:
             slopes = [prior * g + u - prior * b for g, u, b in zip(as_good, as_bad_u, as_bad_g, strict=True)]
         else:  # the bad part went below zero: undo the overfitting first
             slopes = [prior * b - u for u, b in zip(as_bad_u, as_bad_g, strict=True)]
@@ -121,12 +136,10 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> GoodText | None:
     """Fit on at most ``sample`` documents labelled good and as many unlabelled
-    ones, chosen by hash outside the held-out fold. The prior is the share of
-    good labels there. None if either kind is missing."""
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
-    prior = known.agg(F.avg("quality")).first()[0]
+    ones, chosen by hash outside the held-out fold. Labels of bad text aren't
+    used. None if either kind is missing."""
     order = [F.xxhash64("doc_id", F.lit(8)), "doc_id"]
-    good = known.where(F.col("quality") == 1).select("doc_id").distinct().orderBy(*order).limit(sample)
+    good = labels.where(~held_out(F.col("doc_id")) & (F.col("quality") == 1)).select("doc_id").distinct().orderBy(*order).limit(sample)
     web = docs.where(~held_out(F.col("doc_id"))).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id").limit(sample)
     chosen = good.withColumn("good", F.lit(1)).unionByName(web.withColumn("good", F.lit(0)))
     rows = (
@@ -134,10 +147,10 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> G
         .mapInArrow(_feature_rows, "good int, features array<double>").toArrow()
     )
     is_good = rows["good"].to_numpy() == 1
-    if not prior or is_good.all() or not is_good.any():
+    if is_good.all() or not is_good.any():
         return None
     x = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(is_good), -1)
-    return fit(x[is_good], x[~is_good], prior)
+    return fit(x[is_good], x[~is_good], estimated_prior(x[is_good], x[~is_good]))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

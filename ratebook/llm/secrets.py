@@ -4,7 +4,8 @@ Three patterns find assigned credentials, cloud access keys and long hex
 strings. Beyond them, the value that follows a credential word is judged by how
 many guesses an attacker would need: a minimum-cost segmentation into common
 words, dates, repeats, keyboard walks and brute-force spans, found by dynamic
-programming. Values that are easy to guess are ordinary words, not secrets.
+programming. Values that are easy to guess are ordinary words, not secrets, and
+so is a value of small letters alone: prose says "a secret agreement".
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +30,11 @@ KINDS = ("assign", "access", "hex", "guess")
 #: after it is only looked at, since it may be a credential word itself. "pass" and
 #: "bearer" end ordinary words ("compass"), so inside a name they need ":" or "=".
 CONTEXT = re.compile(
-    r"""(?ai:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?|auth|login|(?:pass|bearer)(?:(?<![a-z]pass)(?<![a-z]bearer)|(?=["']?\x20*[:=]))))["']?\x20*(?:[:=]|\x20is\x20|\x20)\x20*(?=["']?([!-~]{8,}))"""
+    r"""(?ai:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credentials?|auth|login|(?:pass|bearer)(?:(?<![a-z]pass)(?<![a-z]bearer)|(?=["']?\x20*+[:=]))))["']?(?:\x20*+[:=]\x20*+|\x20++(?:is\x20++)?+)["']?(?=[!-~]{8})"""
 )
+VALUE = re.compile(r"[!-~]+")
+#: Letters alone, all small or only the first one large, read as a word.
+PLAIN_WORD = re.compile(r"[A-Za-z]?[a-z]*(?:[-'][a-z]+)*")
 #: Guesses, as a power of ten, from which a value counts as a secret.
 SECRET_FROM = 12.0
 LONGEST_PART = 24
@@ -46,6 +52,7 @@ WORD_COST = {w: math.log10(rank + 1) for rank, w in enumerate(COMMON_WORDS, 1)}
 NEXT_KEYS = {(a, b) for row in KEYBOARD_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d", re.A)
 REPEAT = re.compile(r"(.+?)\1+", re.S)
+REPEATED = re.compile(r"(.{1,16}?)\1{2,}", re.S)
 
 
 def _char_cost(char: str) -> float:
@@ -69,7 +76,9 @@ def _part_cost(part: str) -> float | None:
 
 def guess_cost(value: str, enough: float = math.inf) -> float:
     """Guesses needed for ``value``, as a power of ten, by its cheapest
-    segmentation. Stops early once no segmentation can stay below ``enough``."""
+    segmentation. Stops early once no segmentation can stay below ``enough``.
+    What repeats more than twice in a row counts as if it stood there twice."""
+    value = REPEATED.sub(r"\1\1", value)
     best = [0.0]
     for end in range(1, len(value) + 1):
         cost = best[end - 1] + _char_cost(value[end - 1])
@@ -95,16 +104,28 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def all_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """``base`` and the hard-to-guess values after credential words that no span of it covers."""
+    starts, reach = [span[0] for span in base], list(accumulate((span[2] for span in base), max))
     added: list[tuple[int, int, int]] = []
+    run_end = easy_until = 0
     for m in CONTEXT.finditer(text):
-        value = m[1].rstrip("\"'.,;:!?)")
-        start, end = m.start(1), m.start(1) + len(value)
-        if len(value) >= 8 and not any(s < end and start < e for s, _, e in base) and guess_cost(value, SECRET_FROM) >= SECRET_FROM:
-            if added and start < added[-1][2]:  # a value that holds a credential word and its value
-                if guess_cost(text[added[-1][0] : m.start()], SECRET_FROM) >= SECRET_FROM:
-                    continue
-                added.pop()
-            added.append((start, 3, end))
+        start = m.end()
+        if start >= run_end:
+            run_end = VALUE.match(text, start).end()
+        if start < easy_until:  # the end of a value that is easy to guess as a whole
+            continue
+        value = text[start:run_end].rstrip("\"'.,;:!?)")
+        end = start + len(value)
+        before = bisect_left(starts, end)
+        if len(value) < 8 or PLAIN_WORD.fullmatch(value) or before and reach[before - 1] > start:
+            continue
+        if guess_cost(value, SECRET_FROM) < SECRET_FROM:
+            easy_until = run_end
+            continue
+        if added and start < added[-1][2]:  # a value that holds a credential word and its value
+            if guess_cost(text[added[-1][0] : m.start()], SECRET_FROM) >= SECRET_FROM:
+                continue
+            added.pop()
+        added.append((start, 3, end))
     return sorted(base + added)
 
 

@@ -1,9 +1,15 @@
 """Leaks, quality, toxicity and secrets: brute force and held-out accuracy."""
 
 import random
+import time
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from ratebook.llm.batches import chunks
 from ratebook.llm.decontamination import benchmark_leaks, without_leaks
-from ratebook.llm.quality_model import quality_scores
+from ratebook.llm.quality_model import estimated_prior, features, quality_scores
 from ratebook.llm.quality_rules import quality_verdicts
 from ratebook.llm.secrets import all_spans, guess_cost, pattern_spans, secret_spans
 from ratebook.llm.toxicity import toxicity_grades, without_toxic
@@ -113,3 +119,49 @@ def test_values_after_chained_and_prefixed_credential_words():
 def test_patterns_are_cheaper_to_guess_than_noise():
     assert max(guess_cost("qwertyuiop"), guess_cost("password1987")) < 4 < guess_cost("kV9#tq2!Lm8z")
     assert guess_cost("abcabcabcabc") < guess_cost("abczkqhtbwxr")
+
+
+def test_prose_and_simple_values_hold_no_secrets():
+    """Made-up sentences and fillers after credential words."""
+    for text in (
+        "The login procedure was described.", "a secret agreement between them", "Each token represents one word",
+        "login credentials: Documentation", "password " + "-" * 100, "auth = '" + "a" * 100 + "'", "the password is mother-in-law",
+    ):
+        assert all_spans(text, []) == [], text
+    assert all_spans("login " + "-" * 40 + "Xk9#mQ2$vL7!z", [])
+
+
+@pytest.mark.parametrize("text", ["token" + " " * 1_000_000, "token:" * 170_000, "token=abcd1234 " * 66_000, "login-" * 170_000])
+def test_long_texts_of_credential_words_take_seconds(text):
+    started = time.process_time()
+    all_spans(text, pattern_spans(text))
+    assert time.process_time() - started < 10
+
+
+def test_secrets_among_prose_are_found():
+    """Random made-up secrets behind random contexts: most are found, and
+    nothing is found in the same texts with words in their place."""
+    rng, found = random.Random(11), 0
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789#$%&*!"
+    for _ in range(300):
+        context = rng.choice(["password ", "The passphrase is ", "login: ", "auth=", "credentials '", "DB_PASSWD = "])
+        secret = "".join(rng.choices(letters, k=12))
+        text = f"Some words. {context}{secret} and more"
+        found += any(s <= text.index(secret) + 1 and e >= text.index(secret) + 9 for s, _, e in all_spans(text, pattern_spans(text)))
+        assert all_spans(f"Some words. {context.replace('=', ' ').replace('DB_PASSWD', 'login')}something and more", []) == []
+    assert found >= 0.9 * 300
+
+
+def test_a_text_scores_alike_beside_any_other():
+    """Features must not depend on the texts of the same batch."""
+    own = "a b a b again"
+    alone, *beside = [features(next(chunks(pa.array([*others, own]))))[-1] for others in ([], ["b"], ["again a"], [""])]
+    assert all((alone == other).all() for other in beside)
+
+
+def test_the_share_of_good_text_needs_no_bad_labels():
+    rng = np.random.default_rng(2)
+    good, bad = rng.normal(1, 0.3, (3000, 4)), rng.normal(-1, 0.3, (3000, 4))
+    for share in (0.3, 0.8):
+        n = int(3000 * share)
+        assert estimated_prior(good, np.concatenate([rng.normal(1, 0.3, (n, 4)), bad[n:]])) == pytest.approx(share, abs=0.05)
