@@ -14,25 +14,29 @@ from ratebook.llm.quality_rules import quality_verdicts
 from ratebook.llm.secrets import all_spans, guess_cost, pattern_spans, secret_spans
 from ratebook.llm.toxicity import toxicity_grades, without_toxic
 from tests.llm.corpus import WORD, documents, prose, rows, texts
-from tests.llm.test_copies import shingles
 
 
 def test_leaks_equal_exact_containment(spark):
     by_id = texts()
     items = {n: " ".join(WORD.findall(by_id[i] or "")[5:45]) for n, i in enumerate(range(50, 70))}
-    items |= {90: None, 91: "", 92: "too short"}
+    rare = WORD.findall(by_id[50])
+    items |= {90: None, 91: "", 92: "too short", 93: "ONE", 94: "words stand alone", 95: " ".join(rare[3:5]), 96: " ".join(rare[3:7]), 97: rare[0]}
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
 
-    def of(text):
-        return shingles(text, 5) if len(WORD.findall(text or "")) >= 5 else set()
-
-    expected = {
-        (d, i, len(of(q)), len(of(q) & of(t)))
-        for d, t in by_id.items() for i, q in items.items() if of(q) and 100 * len(of(q) & of(t)) >= 80 * len(of(q))
-    }
+    def runs(text, n):
+        words = (text or "").lower().split()
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    expected = set()
+    for i, q in items.items():
+        n = min(5, len((q or "").split()))
+        wanted = runs(q, n) if n else set()
+        common = {d: len(wanted & runs(t, n)) for d, t in by_id.items()} if wanted else {}
+        expected |= {(d, i, len(wanted), c) for d, c in common.items() if 100 * c >= 80 * len(wanted)}
+    assert {i for _, i, *_ in expected} >= {93, 94, 95, 96, 97}
     docs = documents(spark, by_id)
     assert {tuple(r) for r in benchmark_leaks(docs, table).collect()} == expected
-    assert set(rows(without_leaks(docs, table))) == set(by_id) - {d for d, *_ in expected}
+    assert set(rows(without_leaks(docs, table))) == set(by_id) - {d for d, i, *_ in expected if i < 90}
     assert benchmark_leaks(docs, table.limit(0)).count() == 0
 
 
