@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import Chunk, chunks, mixed, prefix_sums, stretch_hashes
+from ratebook.llm.lines import _bitmap, _maybe_in
 from ratebook.llm.suffixes import equal_neighbours, suffix_array
 from ratebook.llm.words import broadcast_if_small
 from ratebook.session import materialize
@@ -128,7 +129,9 @@ def _pieces(docs: DataFrame, sortable: DataFrame, others: DataFrame) -> DataFram
                     "sorted": [r["sorted"] for r in rows],
                 })
 
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    wanted = materialize(wanted)
+    few = _maybe_in(docs, "doc_id", _bitmap(wanted, "doc_id"))  # other texts aren't moved
+    texts = few.join(wanted, "doc_id").select("doc_id", "text", "wanted")
     return materialize(texts.mapInArrow(cut, "anchor long, doc_id long, start long, piece binary, sorted boolean"))
 
 
