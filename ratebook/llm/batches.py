@@ -84,6 +84,12 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
+def gram_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """``stretch_hashes`` of the ``size`` bytes from every position on, without look-ups."""
+    grams = sums[size:] - sums[:-size]
+    return mixed(grams * powers(len(sums))[1][: len(grams)])
+
+
 def word_hashes(chunk: Chunk, lower: bool = False, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and where each text's words begin in that array
     (one more entry than texts). ``between`` marks the bytes that part words."""

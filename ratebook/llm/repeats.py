@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Chunk, chunks, mixed, prefix_sums, stretch_hashes
+from ratebook.llm.batches import Chunk, chunks, gram_hashes, mixed, prefix_sums, stretch_hashes
 from ratebook.llm.lines import _bitmap, _maybe_in
 from ratebook.llm.suffixes import equal_neighbours, suffix_array
 from ratebook.llm.words import broadcast_if_small
@@ -44,10 +44,9 @@ def window_runs(chunk: Chunk) -> tuple[np.ndarray, ...]:
     if n < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     sums = prefix_sums(chunk.data)
-    at = np.arange(n - GRAM + 1)
-    grams = stretch_hashes(sums, at, at + GRAM)
+    grams = gram_hashes(sums, GRAM)
     ranked = np.full(-(-len(grams) // width) * width, ~np.uint64(0))
-    ranked[: len(grams)] = (grams & ~_LOW) | at.astype(np.uint64)
+    ranked[: len(grams)] = (grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64)
     blocks = ranked.reshape(-1, width)  # least value of each stretch of ``width`` from two running minima
     forward = np.minimum.accumulate(blocks, axis=1).ravel()
     backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()

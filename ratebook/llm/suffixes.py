@@ -41,9 +41,13 @@ def _sorted_directly(places: np.ndarray, words: np.ndarray, depth: int) -> np.nd
         if not len(tied):
             break
         own, key = group[tied], words[order[tied] + offset]
-        again = np.lexsort((key, own))
-        order[tied] = order[tied][again]
-        own, key = own[again], key[again]
+        falls = own[1:][(own[1:] == own[:-1]) & (key[1:] < key[:-1])]
+        if len(falls):  # most groups are in order already, since their bytes are the same
+            mixed_up = np.zeros(len(sizes), bool)
+            mixed_up[falls] = True
+            part = np.flatnonzero(mixed_up[own])
+            again = part[np.lexsort((key[part], own[part]))]
+            order[tied[part]], key[part] = order[tied[again]], key[again]
         new = np.ones(len(group), bool)
         new[1:] = group[1:] != group[:-1]
         new[tied[1:]] |= (own[1:] != own[:-1]) | (key[1:] != key[:-1])
