@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from ratebook.functions.pricing import iso_timestamp
 from ratebook.operators.offers import rates_flat
 from ratebook.plans.history import RATE_KEY5
-from ratebook.plans.store import SliceStore
+from ratebook.plans.store import Replacement, SliceStore
 
 ALERT_COLUMNS = (
     *RATE_KEY5, "version", "previous_version", "old_price", "new_price", "change_ratio",
@@ -47,15 +47,14 @@ class AlertState(SliceStore):
         versions = docs.groupBy(F.col("offerCode").alias("offer_code"), "version").agg(
             F.max(iso_timestamp(F.col("publicationDate"))).alias("publication_date")
         )
-        self.commit(
-            label,
-            {
-                "rates": self.with_stored("rates", rates, slices).dropDuplicates([*RATE_KEY5, "version"]),
-                "versions": self.with_stored("versions", versions, slices)
-                .groupBy("offer_code", "version").agg(F.max("publication_date").alias("publication_date")),
-            },
-            "offer_code", slices,
+        rates = self.with_stored("rates", rates, slices).dropDuplicates([*RATE_KEY5, "version"])
+        versions = self.with_stored("versions", versions, slices).groupBy("offer_code", "version").agg(
+            F.max("publication_date").alias("publication_date")
         )
+        self.commit(label, {
+            "rates": Replacement(rates, "offer_code", slices),
+            "versions": Replacement(versions, "offer_code", slices),
+        })
         return slices
 
 
