@@ -77,6 +77,21 @@ def test_words_spread_over_pages_count_as_one(spark, monkeypatch):
         assert math.isclose(r["score"], spread[i]["score"], rel_tol=0.1)
 
 
+def test_scores_do_not_depend_on_the_split(spark, monkeypatch):
+    by_id = chained(12, 200) | {1000 + i: "of the same of the same " * (1 + i % 5) for i in range(300)}
+    docs = documents(spark, by_id)
+    monkeypatch.setattr(language_model, "FREQUENT_SAMPLE", 1.0)
+    whole = rows(language_scores(docs))
+    original, frequent = language_model._frequent, []
+    monkeypatch.setattr(language_model, "_frequent", lambda *given: frequent.append(original(*given)) or frequent[-1])
+    monkeypatch.setattr(language_model, "ROW_TOKENS", 2_000)
+    spread = rows(language_scores(docs))
+    assert len(frequent[0].words) > 2 and len(frequent[0].pairs) > 2
+    for i, r in whole.items():
+        assert math.isclose(r["score"], spread[i]["score"], rel_tol=1e-5)
+        assert math.isclose(r["base_score"], spread[i]["base_score"], rel_tol=1e-9)
+
+
 def test_probabilities_of_all_next_words_sum_to_one(spark, monkeypatch):
     seen = []
     original = language_model._scored
