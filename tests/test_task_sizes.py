@@ -31,3 +31,9 @@ def test_flat_rows_keep_the_session_partitions(spark, docs):
     asked = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions(rates_flat(docs)) == partitions(products_flat(docs)) == asked > 1
     assert (rates_flat(docs).count(), products_flat(docs).count()) == (80, 80)
+
+
+def test_price_changes_keep_the_session_partitions(spark, docs):
+    changes = history.price_changes_between_versions(docs)
+    assert partitions(changes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert changes.count() == 40
