@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.pricing import iso_timestamp
-from ratebook.operators.offers import products_explode, rates_flat
+from ratebook.operators.offers import PRODUCT_KEY, by_key, products_explode, rates_flat
 
 RATE_KEY5 = ("offer_code", "term_type", "term_key", "rate_code", "currency")
 
@@ -408,14 +408,15 @@ def attribute_schema_drift(docs: DataFrame) -> DataFrame:
     versions = offer_versions(docs).select(
         "offer_code", "version", "previous_version", "next_version"
     )
-    products = products_explode(docs).dropDuplicates(["offer_code", "version", "product_key"])
+    named = products_explode(docs).select(
+        *PRODUCT_KEY, "product_family", F.array_distinct(F.map_keys("attributes")).alias("names")
+    )
+    # Each product has a name once, so counting rows counts products.
     attrs = (
-        products.select(
-            "offer_code", "product_family", "version", "product_key",
-            F.explode(F.map_keys("attributes")).alias("attribute"),
-        )
+        by_key(named, *PRODUCT_KEY).dropDuplicates(list(PRODUCT_KEY))
+        .select("offer_code", "product_family", "version", F.explode("names").alias("attribute"))
         .groupBy("offer_code", "product_family", "version", "attribute")
-        .agg(F.count_distinct("product_key").alias("products"))
+        .agg(F.count(F.lit(1)).alias("products"))
     )
     w = Window.partitionBy("offer_code", "product_family", "attribute").orderBy("version")
     steps = attrs.select(

@@ -37,3 +37,12 @@ def test_price_changes_keep_the_session_partitions(spark, docs):
     changes = history.price_changes_between_versions(docs)
     assert partitions(changes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert changes.count() == 40
+
+
+def test_attribute_drift_moves_names_not_values(docs):
+    drift = history.attribute_schema_drift(docs.unionByName(docs))  # every shard comes twice
+    assert {(r.attribute, r.change, r.version, r.products) for r in drift.collect()} == {
+        ("vcpu", "removed", "2", 40), ("memory", "added", "2", 40),
+    }
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan and "first(attributes" not in plan
