@@ -46,3 +46,17 @@ def test_attribute_drift_moves_names_not_values(docs):
     }
     plan = drift._jdf.queryExecution().optimizedPlan().toString()
     assert "count(distinct" not in plan and "first(attributes" not in plan
+
+
+def test_whole_documents_are_stored_in_less_space_than_they_take(spark, tmp_path):
+    skus = dict(product(f"S{i}", "Storage", location="Here", volumeType="made up " * 20) for i in range(3000))
+    text = json.dumps(product_shard("AmazonEC2", "1", skus) | {"terms": {}})
+    (tmp_path / "offer.json").write_text(text)
+
+    def stored():
+        folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert whole_offer_scan(spark, str(tmp_path)).count() == 3000
+    assert 0 < stored() - before < len(text) / 10
