@@ -11,6 +11,7 @@ from ratebook.llm.jaccard import near_copies, one_of_each
 from ratebook.llm.lines import without_repeated_lines
 from ratebook.llm.repeats import LENGTH, SORT_BYTES, by_size, without_repeats
 from ratebook.llm.suffixes import suffix_array
+from ratebook.session import materialize
 from tests.llm.corpus import WORD, documents, lowered, rows, texts
 
 
@@ -95,6 +96,19 @@ def test_repeated_passages_go_byte_by_byte(spark, monkeypatch, sort_bytes):
         assert (r["kept"], r["kept_sha256"]) == (kept, hashlib.sha256(kept).hexdigest())
 
 
+def test_runs_of_windows_are_found_once(spark, monkeypatch):
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr("ratebook.llm.repeats.materialize", seen)
+    without_repeats(documents(spark, texts()))
+    finding = [plan.count("MapInArrow find(") for plan in plans]
+    assert sum(finding) == 1
+
+
 def one_edit(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
     """Whether changing, adding or taking out at most one word turns a into b."""
     same = [x == y for x, y in zip(a, b)]
