@@ -60,3 +60,16 @@ def test_whole_documents_are_stored_in_less_space_than_they_take(spark, tmp_path
     before = stored()
     assert whole_offer_scan(spark, str(tmp_path)).count() == 3000
     assert 0 < stored() - before < len(text) / 10
+
+
+def test_entries_of_one_document_are_not_gathered(spark, tmp_path):
+    skus = dict(product(f"S{i}", "Storage", location="Here") for i in range(30))
+    (tmp_path / "offer.json").write_text(json.dumps(product_shard("AmazonEC2", "1", skus) | {"terms": {}}))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for entries too large to broadcast
+    try:
+        docs = whole_offer_scan(spark, str(tmp_path))
+        assert "hashpartitioning" not in docs._jdf.queryExecution().executedPlan().toString()
+        assert docs.count() == 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
