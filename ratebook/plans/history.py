@@ -193,17 +193,19 @@ CURRENT_COLUMNS = (
 )
 
 
-def summarize_rates(rates: DataFrame) -> DataFrame:
+def summarize_rates(rates: DataFrame, *placed: str) -> DataFrame:
     """Per rate key: first and last version holding it, and price, unit and
     effective date of the last. The summary of a union equals the summary of
-    the summaries, so merges in any order and re-merges give the same table."""
-    return rates.groupBy(*RATE_KEY5).agg(
+    the summaries, so merges in any order and re-merges give the same table.
+    Columns ``placed`` that follow from the key are kept, and grouped by first."""
+    return rates.groupBy(*placed, *RATE_KEY5).agg(
         F.min("first_version").alias("first_version"),
         F.max("last_version").alias("last_version"),
         F.max_by(
             F.struct("price_per_unit", "unit", "effective_date"), F.col("last_version")
         ).alias("latest"),
     ).select(
+        *placed,
         *RATE_KEY5,
         F.col("latest.price_per_unit").alias("price_per_unit"),
         F.col("latest.unit").alias("unit"),
