Currency ratios: flatten and shuffle price rows once

Symptom: currency_pair_ratios flattened every price row five times, once for each side of its joins, and shuffled them again for each.
Evidence: over 0.10 GB of offers it read 1,296,115 rows, shuffled 415 MB, took 575 CPU seconds a GB, and its largest task used 151 MB.
Fix: the currencies of a rate are compared in a window over its own rows. Flat rates clustered for a later window are now de-duplicated in that window's order, so both share one sort; price_changes_between_versions gains from this too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1091 -> 452 s, shuffle 4.82 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 0.77 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 476 -> 72 MB; at 6 GB of input CPU 3870 -> 1602 s, shuffle 28.54 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 4.61 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 1 GB of input CPU 1004 -> 422 s, shuffle 4.81 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 0.77 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 476 -> 72 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.pricing import iso_timestamp, price_cast, range_cast
@@ -180,12 +180,18 @@ def rates_flat(
     ``spread`` is passed to :func:`term_rows` for inputs of whole documents.
 
     Prices and ranges are cast under ANSI mode, so a non-numeric value fails
-    the job. The rows are hash-partitioned by ``cluster_by`` (a subset of the
-    key, by default all of it) before de-duplication, so a later window or
-    aggregate on those columns needs no second shuffle.
+    the job. The rows are hash-partitioned by the key before de-duplication, or
+    by ``cluster_by``, a subset of it. Then they are also left sorted by those
+    columns and the rest of the key, so a later window on them needs neither a
+    second shuffle nor a second sort.
     """
     rates = rates_explode(term_rows(docs, offer_codes, term_types, spread=spread))
-    return by_key(rates, *(cluster_by or RATE_KEY)).dropDuplicates(list(RATE_KEY))
+    if cluster_by is None:
+        return by_key(rates, *RATE_KEY).dropDuplicates(list(RATE_KEY))
+    rest = [c for c in RATE_KEY if c not in cluster_by]
+    copies = Window.partitionBy(*cluster_by, *rest).orderBy(*rest)
+    numbered = by_key(rates, *cluster_by).withColumn("copy", F.row_number().over(copies))
+    return numbered.where(F.col("copy") == 1).drop("copy")
 
 
 def rates_products_join(rates: DataFrame, products: DataFrame) -> DataFrame:

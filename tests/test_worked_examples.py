@@ -94,6 +94,23 @@ def test_second_currency_against_dollars(spark):
     assert rows(found, "currency", "pairs", "usd_only", "min_ratio", "max_ratio", "avg_ratio") == {("EUR", 2, 1, 0.5, 0.5, 0.5)}
 
 
+def test_currencies_of_repeated_and_unnamed_documents(spark):
+    """Made-up shards: one comes twice, and one has no version, so its prices match nothing."""
+    known = terms("MadeUp", V1, {"A": {"USD": "2", "EUR": "1", "CNY": "8"}, "B": {"USD": "1"}, "C": {"EUR": "1"}, "D": {"USD": None, "EUR": "1"}})
+    shards = [known, known, terms("MadeUp", None, {"A": {"USD": "2", "EUR": "1"}, "B": {"USD": "1"}}), terms("Dollars", V1, {"A": {"USD": "1"}})]
+    found = profiles.currency_pair_ratios(b.docs_df(spark, shards))
+    assert rows(found, "offer_code", "version", "currency", "pairs", "usd_only", "min_ratio", "max_ratio", "avg_ratio") == {
+        ("MadeUp", V1, "EUR", 2, 1, 0.5, 0.5, 0.5), ("MadeUp", V1, "CNY", 1, 1, 4.0, 4.0, 4.0),
+        ("MadeUp", None, "EUR", 0, 0, None, None, None),
+    }
+
+
+def test_currencies_are_compared_in_one_pass(docs):
+    plan = profiles.currency_pair_ratios(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("InMemoryTableScan") == 1 and "Join" not in plan
+    assert plan.count("Sort [term_key") == plan.count("Sort [") - 1 == 1  # rates once, then a row per currency
+
+
 def test_terms_dated_after_their_publication(spark):
     published, later = "2026-01-10T00:00:00Z", "2026-01-12T00:00:00Z"
     shards = [terms("MadeUp", V1, {"A": {"USD": "1"}}, effective=published), terms("MadeUp", V1, {"B": {"USD": "1"}}, effective=later)]
