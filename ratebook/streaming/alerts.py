@@ -42,11 +42,11 @@ class AlertState(SliceStore):
     def merge_docs(self, docs: DataFrame, label: str) -> set[int]:
         """Unite a batch of shards with what is stored of the same offers; returns
         the slices that changed."""
-        slices = self.touched(docs, "offerCode")
         rates = rates_flat(docs).select(*RATE_KEY5, "version", "price_per_unit")
         versions = docs.groupBy(F.col("offerCode").alias("offer_code"), "version").agg(
             F.max(iso_timestamp(F.col("publicationDate"))).alias("publication_date")
         )
+        slices = self.touched(versions, "offer_code")
         rates = self.with_stored("rates", rates, slices).dropDuplicates([*RATE_KEY5, "version"])
         versions = self.with_stored("versions", versions, slices).groupBy("offer_code", "version").agg(
             F.max("publication_date").alias("publication_date")
